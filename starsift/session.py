@@ -64,3 +64,35 @@ def output_dir(spark: SparkSession, name: str) -> str:
         base = base[len("file:"):]
     root = os.path.dirname(base.rstrip("/")) if "/" in base.rstrip("/") else base
     return f"{root}/starsift-output/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for pandas UDFs).
+
+    When the package is not installed on the workers, a zip of it is added to
+    the context once with ``addPyFile``, the standard way to ship Python code.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import importlib.util
+    import zipfile
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    site = importlib.util.find_spec("starsift")
+    installed = site is not None and "site-packages" in (site.origin or "")
+    if not installed:
+        fd, path = tempfile.mkstemp(prefix="starsift-", suffix=".zip")
+        os.close(fd)
+        with zipfile.ZipFile(path, "w") as zf:
+            for root, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(root, f)
+                        zf.write(full, os.path.relpath(full, parent))
+        sc.addPyFile(path)
+    _SHIPPED.add(key)
