@@ -203,11 +203,17 @@ def model_save_load(spark: SparkSession, data_dir: str, model_dir: str | None =
     model = fit_text_nb(corpus)
     path = model_dir or output_dir(spark, "nb_text_model")
     model.save(path)
-    other = spark.newSession()
-    loaded = NaiveBayesTextModel.load(other, path)
     test = corpus.split_docs("test").select(*IDS, "text", F.col("class").alias("label"))
     a = model.transform(test, IDS)
-    b = loaded.transform(other.createDataFrame(test.rdd, test.schema), IDS)
+    # The reloaded model scores raw held-out text prepared afresh in a separate session;
+    # its scores are written to the shared folder and read back for the comparison.
+    other = spark.newSession()
+    loaded = NaiveBayesTextModel.load(other, path)
+    fresh = tokenised_corpus(prepared(other, data_dir), persist=False).split_docs("test")
+    b_path = f"{path.rstrip('/')}-rescored"
+    loaded.transform(fresh.select(*IDS, "text", F.col("class").alias("label")), IDS) \
+        .write.mode("errorifexists").parquet(b_path)
+    b = spark.read.parquet(b_path)
     diff = F.greatest(*[F.abs(F.col(f"a.{p}") - F.col(f"b.{p}")) for p in PROB_COLS])
     return (a.alias("a").join(b.alias("b"), IDS)
              .select("a.review_key", "a.label", F.col("a.prediction").alias("prediction_saved"),

@@ -46,8 +46,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support-weighted precision and F1 per run."""
     m = metrics.summary_metrics(scores(spark, data_dir), RUN, CLASSES)
-    return m.select("run_id", F.col("precision_weighted").alias("precision"),
-                    F.col("f1_weighted").alias("f1"))
+    return m.select("run_id", "precision_weighted", "f1_weighted")
 
 
 def macro_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
