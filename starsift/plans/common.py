@@ -42,3 +42,23 @@ def tokenised_corpus(docs: DataFrame, text_col: str = "text", persist: bool = Tr
         docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
         terms = terms.persist(StorageLevel.MEMORY_AND_DISK)
     return Corpus(docs=docs, terms=terms)
+
+
+def run_concurrently(fn, items: list, parallelism: int = 4) -> list:
+    """Run ``fn`` over ``items`` as concurrent Spark jobs from driver threads, in order.
+
+    Independent model fits on small inputs are dominated by per-job latency;
+    submitting them from several threads lets the scheduler overlap them, as
+    ``CrossValidator(parallelism=...)`` does.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(fn, items))
+
+
+def release(*frames: DataFrame) -> None:
+    """Unpersist cached intermediate tables once a configuration is done with them."""
+    for f in frames:
+        f.unpersist()
