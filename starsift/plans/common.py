@@ -62,3 +62,38 @@ def release(*frames: DataFrame) -> None:
     """Unpersist cached intermediate tables once a configuration is done with them."""
     for f in frames:
         f.unpersist()
+
+
+# Reference SQL for the prepared reviews (a subquery the other reference queries build on):
+# distinct rows (style compared as its sorted entries), 1-5 star classes, both texts present,
+# text = summary + ' ' + body, the md5-based split hash and row_no within a review_key.
+PREPARED_REVIEWS_SQL = """
+SELECT review_key,
+       CAST(row_number() OVER (PARTITION BY review_key
+                               ORDER BY text, class, verified NULLS FIRST, reviewText) - 1 AS INTEGER) AS row_no,
+       h,
+       CASE WHEN h % 10000 < 7000 THEN 'train' WHEN h % 10000 < 8500 THEN 'validation'
+            ELSE 'test' END AS split,
+       class, text, overall, verified, reviewText, summary
+FROM (
+  SELECT *, CAST('0x' || substr(md5('42:' || review_key), 1, 15) AS BIGINT) AS h
+  FROM (
+    SELECT reviewerID || '|' || asin || '|' || CAST(unixReviewTime AS VARCHAR) AS review_key,
+           CAST(CASE WHEN overall IN (1, 2) THEN 0 WHEN overall = 3 THEN 1 ELSE 2 END AS INTEGER) AS class,
+           summary || ' ' || reviewText AS text, overall, verified, reviewText, summary
+    FROM (SELECT DISTINCT overall, verified, reviewTime, reviewerID, asin,
+                          list_sort(map_entries(style)) AS style_entries, reviewerName, reviewText,
+                          summary, unixReviewTime, vote, image
+          FROM review_corpus)
+    WHERE overall IN (1, 2, 3, 4, 5) AND reviewText IS NOT NULL AND summary IS NOT NULL))
+"""
+
+# Reference SQL for the vectoriser's tokens of the prepared reviews, one row per
+# (row, term) with its count.
+PREPARED_TERMS_SQL = f"""
+SELECT review_key, row_no, split, class, term, count(*) AS count
+FROM (SELECT review_key, row_no, split, class,
+             unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term
+      FROM ({PREPARED_REVIEWS_SQL}))
+GROUP BY review_key, row_no, split, class, term
+"""

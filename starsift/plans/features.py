@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsift.functions.text import analyze_tokens
 from starsift.operators.vocabulary import (fit_vocabulary as fit_vocab, restrict, tfidf_weights,
                                            top_vocabulary as top_vocab, with_idf)
-from starsift.plans.common import IDS, prepared, tokenised_corpus
+from starsift.plans.common import IDS, PREPARED_REVIEWS_SQL, PREPARED_TERMS_SQL, prepared, tokenised_corpus
 from starsift.sources.tables import read_reviews
 
 
@@ -69,3 +69,44 @@ def transform_heldout(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_terms", F.lit(0)).cast("int").alias("n_terms"),
         F.coalesce("n_unseen", F.lit(0)).cast("int").alias("n_unseen"),
         (F.coalesce("n_terms", F.lit(0)) == 0).alias("empty"))
+
+
+# Reference SQL: the vectoriser's tokens of summary + ' ' + body.
+ANALYZE_TOKENS_SQL = """
+SELECT summary || ' ' || reviewText AS text,
+       regexp_extract_all(lower(summary || ' ' || reviewText), '[\\p{L}\\p{N}_]{2,}') AS tokens
+FROM review_corpus
+"""
+
+# Reference SQL: the training vocabulary with document and corpus counts, numbered by term.
+FIT_VOCABULARY_SQL = f"""
+SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_id, df, cf
+FROM (SELECT term, count(*) AS df, sum(count) AS cf FROM ({PREPARED_TERMS_SQL})
+      WHERE split = 'train' GROUP BY term)
+"""
+
+# Reference SQL: the 3,000 training terms of highest corpus count, renumbered by term.
+TOP_VOCABULARY_SQL = f"""
+SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_id, cf
+FROM (SELECT term, sum(count) AS cf FROM ({PREPARED_TERMS_SQL}) WHERE split = 'train'
+      GROUP BY term ORDER BY cf DESC, term LIMIT 3000)
+"""
+
+# Reference SQL: term counts of every prepared review over the training vocabulary.
+BAG_OF_WORDS_SQL = f"""
+WITH t AS ({PREPARED_TERMS_SQL})
+SELECT review_key, row_no, split, term, count FROM t
+WHERE term IN (SELECT term FROM t WHERE split = 'train')
+"""
+
+# Reference SQL: smoothed TF-IDF weights over the training vocabulary, unit-length rows.
+TFIDF_SQL = f"""
+WITH t AS ({PREPARED_TERMS_SQL}),
+     n AS (SELECT count(*) AS n FROM ({PREPARED_REVIEWS_SQL}) WHERE split = 'train'),
+     idf AS (SELECT term, ln((1 + (SELECT n FROM n)) * 1.0 / (1 + count(*))) + 1 AS idf
+             FROM t WHERE split = 'train' GROUP BY term),
+     w AS (SELECT review_key, row_no, split, t.term, count * idf AS raw FROM t JOIN idf USING (term))
+SELECT review_key, row_no, split, term,
+       raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_key, row_no)) AS weight
+FROM w
+"""

@@ -9,7 +9,7 @@ from starsift.functions.labels import PROB_COLS
 from starsift.operators import naive_bayes as nb
 from starsift.operators.vocabulary import (fit_vocabulary as fit_vocab, restrict, tfidf_weights,
                                            top_vocabulary as top_vocab, with_idf)
-from starsift.plans.common import IDS, Corpus, prepared, tokenised_corpus
+from starsift.plans.common import IDS, PREPARED_REVIEWS_SQL, PREPARED_TERMS_SQL, Corpus, prepared, tokenised_corpus
 
 OUT = IDS + ["label", "prediction"] + PROB_COLS
 
@@ -90,3 +90,42 @@ def nb_gaussian(spark: SparkSession, data_dir: str, var_smoothing: float = 1e-9,
     scored = nb.score_terms(_test_docs(corpus), weights.where(F.col("split") == "test"),
                             model, IDS, const, value_col="weight")
     return nb.finish_scores(scored).select(*OUT)
+
+
+# Reference SQL: multinomial naive Bayes (alpha 1) fitted on training counts, scoring test rows.
+NB_MULTINOMIAL_SQL = f"""
+WITH pr AS ({PREPARED_REVIEWS_SQL}),
+     t AS ({PREPARED_TERMS_SQL}),
+     vocab AS (SELECT DISTINCT term FROM t WHERE split = 'train'),
+     nv AS (SELECT count(*) AS v FROM vocab),
+     classes AS (SELECT * FROM (VALUES (0), (1), (2)) c(class)),
+     nct AS (SELECT term, class, sum(count) AS n FROM t WHERE split = 'train' GROUP BY term, class),
+     nc AS (SELECT c.class, coalesce(sum(nct.n), 0) AS n FROM classes c LEFT JOIN nct USING (class)
+            GROUP BY c.class),
+     prior AS (SELECT c.class, ln(count(pr.class) * 1.0 / (SELECT count(*) FROM pr WHERE split = 'train')) AS lp
+               FROM classes c LEFT JOIN pr ON pr.class = c.class AND pr.split = 'train' GROUP BY c.class),
+     w AS (SELECT vocab.term, c.class,
+                  ln((coalesce(nct.n, 0) + 1.0) / (nc.n + (SELECT v FROM nv))) AS w
+           FROM vocab CROSS JOIN classes c JOIN nc ON nc.class = c.class
+           LEFT JOIN nct ON nct.term = vocab.term AND nct.class = c.class),
+     test AS (SELECT review_key, row_no, class AS label FROM pr WHERE split = 'test'),
+     dots AS (SELECT t.review_key, t.row_no, w.class, sum(t.count * w.w) AS d
+              FROM t JOIN w ON w.term = t.term WHERE t.split = 'test' GROUP BY t.review_key, t.row_no, w.class),
+     joint AS (SELECT test.review_key, test.row_no, test.label, c.class, prior.lp + coalesce(dots.d, 0) AS s
+               FROM test CROSS JOIN classes c JOIN prior ON prior.class = c.class
+               LEFT JOIN dots ON dots.review_key = test.review_key AND dots.row_no = test.row_no
+                              AND dots.class = c.class),
+     wide AS (SELECT review_key, row_no, label,
+                     max(s) FILTER (WHERE class = 0) AS s0, max(s) FILTER (WHERE class = 1) AS s1,
+                     max(s) FILTER (WHERE class = 2) AS s2
+              FROM joint GROUP BY review_key, row_no, label)
+SELECT review_key, row_no, label,
+       CAST(CASE WHEN s0 >= s1 AND s0 >= s2 THEN 0 WHEN s1 >= s2 THEN 1 ELSE 2 END AS INTEGER) AS prediction,
+       exp(s0 - greatest(s0, s1, s2)) / (exp(s0 - greatest(s0, s1, s2)) + exp(s1 - greatest(s0, s1, s2))
+                                         + exp(s2 - greatest(s0, s1, s2))) AS p_negative,
+       exp(s1 - greatest(s0, s1, s2)) / (exp(s0 - greatest(s0, s1, s2)) + exp(s1 - greatest(s0, s1, s2))
+                                         + exp(s2 - greatest(s0, s1, s2))) AS p_neutral,
+       exp(s2 - greatest(s0, s1, s2)) / (exp(s0 - greatest(s0, s1, s2)) + exp(s1 - greatest(s0, s1, s2))
+                                         + exp(s2 - greatest(s0, s1, s2))) AS p_positive
+FROM wide
+"""

@@ -15,7 +15,7 @@ from starsift.functions.labels import label_named as named, label_signed as sign
 from starsift.functions.labels import label_zero_based
 from starsift.operators import prepare
 from starsift.operators.ordinal import with_ordinal
-from starsift.plans.common import prepared
+from starsift.plans.common import PREPARED_REVIEWS_SQL, prepared
 from starsift.sources.tables import MODEL_FIELDS, REVIEW_FIELDS, read_reviews
 
 UNUSED_FIELDS = [c for c in REVIEW_FIELDS if c not in MODEL_FIELDS]
@@ -217,3 +217,125 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     pr = prepared(spark, data_dir)
     return (pr.orderBy("review_key", "text").limit(n)
               .select("review_key", "class", "text", "split"))
+
+
+# Reference SQL: the four modelling columns of every row.
+PROJECT_COLUMNS_SQL = "SELECT overall, verified, reviewText, summary FROM review_corpus"
+
+# Reference SQL: modelling columns of rows with none of them null.
+DROP_NULL_ROWS_SQL = """
+SELECT overall, verified, reviewText, summary FROM review_corpus
+WHERE overall IS NOT NULL AND verified IS NOT NULL AND reviewText IS NOT NULL AND summary IS NOT NULL
+"""
+
+# Reference SQL: verified-purchase rows.
+FILTER_VERIFIED_SQL = "SELECT * FROM review_corpus WHERE verified"
+
+# Reference SQL: rows rated at least 0 stars.
+FILTER_RATING_SQL = "SELECT * FROM review_corpus WHERE overall >= 0"
+
+# Reference SQL: -1 / 0 / 1 labels, a null rating falling to 0.
+LABEL_SIGNED_SQL = """
+SELECT overall, CAST(CASE WHEN overall > 3 THEN 1 WHEN overall < 3 THEN -1 ELSE 0 END AS INTEGER) AS signed
+FROM review_corpus
+"""
+
+# Reference SQL: sentiment names from stars.
+LABEL_NAMED_SQL = """
+SELECT overall, CASE WHEN overall <= 2 THEN 'negative' WHEN overall = 3 THEN 'neutral'
+                     WHEN overall >= 4 THEN 'positive' END AS sentiment
+FROM review_corpus
+"""
+
+# Reference SQL: zero-based classes for exact star ratings.
+LABEL_MAPPED_SQL = """
+SELECT overall, CAST(CASE WHEN overall IN (1, 2) THEN 0 WHEN overall = 3 THEN 1
+                          WHEN overall IN (4, 5) THEN 2 END AS INTEGER) AS label
+FROM review_corpus
+"""
+
+# Reference SQL: summary and body joined by one space, null if either is null.
+COMBINE_TEXT_SQL = "SELECT reviewText, summary, summary || ' ' || reviewText AS combined FROM review_corpus"
+
+# Reference SQL: one row per (row, missing text field).
+MISSING_TEXT_ROWS_SQL = """
+SELECT *, 'no_reviewText' AS reason FROM review_corpus WHERE reviewText IS NULL
+UNION ALL
+SELECT *, 'no_summary' AS reason FROM review_corpus WHERE summary IS NULL
+"""
+
+# Reference SQL: whole-row distinct rows, style compared by its entries.
+DEDUP_ROWS_SQL = """
+SELECT overall, verified, reviewTime, reviewerID, asin, map_from_entries(style_entries) AS style,
+       reviewerName, reviewText, summary, unixReviewTime, vote, image
+FROM (SELECT DISTINCT overall, verified, reviewTime, reviewerID, asin,
+                      list_sort(map_entries(style)) AS style_entries, reviewerName, reviewText, summary,
+                      unixReviewTime, vote, image
+      FROM review_corpus)
+"""
+
+# Reference SQL: total rows, distinct rows and their difference.
+DUPLICATE_COUNT_SQL = """
+SELECT count(*) AS rows, (SELECT count(*) FROM ({dedup})) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM ({dedup})) AS duplicates
+FROM review_corpus
+""".format(dedup=DEDUP_ROWS_SQL)
+
+# Reference SQL: nulls per column.
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM review_corpus"
+    for c in REVIEW_FIELDS)
+
+# Reference SQL: frequency of each rating value, most frequent first.
+VALUE_COUNTS_SQL = """
+SELECT value, n, CAST(row_number() OVER (ORDER BY n DESC, value) AS INTEGER) AS rank
+FROM (SELECT CAST(overall AS VARCHAR) AS value, count(*) AS n FROM review_corpus
+      WHERE overall IS NOT NULL GROUP BY overall)
+"""
+
+# Reference SQL: frequency of each complete modelling row.
+ROW_VALUE_COUNTS_SQL = """
+SELECT overall, verified, reviewText, summary, count(*) AS n FROM review_corpus
+WHERE overall IS NOT NULL AND verified IS NOT NULL AND reviewText IS NOT NULL AND summary IS NOT NULL
+GROUP BY overall, verified, reviewText, summary
+"""
+
+# Reference SQL: count and share of each star bucket, empty buckets included.
+RATING_DISTRIBUTION_SQL = """
+WITH b AS (SELECT CASE WHEN overall IN (1, 2, 3, 4, 5) THEN CAST(CAST(overall AS INTEGER) AS VARCHAR)
+                       ELSE 'other' END AS bucket FROM review_corpus),
+     names AS (SELECT * FROM (VALUES ('1'), ('2'), ('3'), ('4'), ('5'), ('other')) t(bucket))
+SELECT names.bucket, count(b.bucket) AS n,
+       coalesce(count(b.bucket) * 100.0 / (SELECT count(*) FROM review_corpus), 0.0) AS pct
+FROM names LEFT JOIN b ON names.bucket = b.bucket GROUP BY names.bucket
+"""
+
+# Reference SQL: star counts rolled up into sentiment classes, subtotals and a total.
+SENTIMENT_DISTRIBUTION_SQL = """
+SELECT sentiment, stars, count(*) AS n
+FROM (SELECT CASE WHEN overall <= 2 THEN 'negative' WHEN overall = 3 THEN 'neutral' ELSE 'positive' END
+               AS sentiment, CAST(overall AS INTEGER) AS stars
+      FROM review_corpus WHERE overall IN (1, 2, 3, 4, 5))
+GROUP BY ROLLUP (sentiment, stars)
+"""
+
+# Reference SQL: verified rows as a percentage of all rows.
+VERIFIED_SHARE_SQL = """
+SELECT count(*) AS rows, count(*) FILTER (WHERE verified) AS verified,
+       count(*) FILTER (WHERE verified) * 100.0 / count(*) AS pct
+FROM review_corpus
+"""
+
+# Reference SQL: missing bodies, missing summaries, their sum and the rows affected.
+MISSING_TEXT_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE reviewText IS NULL) AS no_body,
+       count(*) FILTER (WHERE summary IS NULL) AS no_summary,
+       count(*) FILTER (WHERE reviewText IS NULL) + count(*) FILTER (WHERE summary IS NULL) AS missing_fields,
+       count(*) FILTER (WHERE reviewText IS NULL OR summary IS NULL) AS missing_rows
+FROM review_corpus
+"""
+
+# Reference SQL: the five prepared reviews with the smallest (review_key, text).
+PREVIEW_ROWS_SQL = f"""
+SELECT review_key, class, text, split FROM ({PREPARED_REVIEWS_SQL}) ORDER BY review_key, text LIMIT 5
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.hashing import bucket, h
 from starsift.operators.ordinal import rank_within
-from starsift.plans.common import prepared
+from starsift.plans.common import PREPARED_REVIEWS_SQL, prepared
 
 SAMPLE_SEED = "7"
 
@@ -144,3 +144,45 @@ def rebalance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows rebalanced: 21% of positives, neutral and negative drawn with replacement."""
     train = prepared(spark, data_dir).where(F.col("split") == "train")
     return rebalance(train)
+
+
+# Reference SQL: the 70/15/15 split of each prepared review.
+SPLIT_TRAIN_VAL_TEST_SQL = f"SELECT review_key, class, split FROM ({PREPARED_REVIEWS_SQL})"
+
+# Reference SQL: the two-way split with a 25% test share.
+SPLIT_TRAIN_TEST_SQL = f"""
+SELECT review_key, class, CASE WHEN h % 10000 >= 7500 THEN 'test' ELSE 'train' END AS split
+FROM ({PREPARED_REVIEWS_SQL})
+"""
+
+# Reference SQL: a 70/15/15 split made within each class in (h, text) order.
+SPLIT_STRATIFIED_SQL = f"""
+SELECT review_key, class,
+       CASE WHEN pos < floor(0.7 * n) THEN 'train'
+            WHEN pos < floor(0.7 * n) + floor(0.15 * n) THEN 'validation' ELSE 'test' END AS split
+FROM (SELECT *, row_number() OVER (PARTITION BY class ORDER BY h, text, row_no) - 1 AS pos,
+             count(*) OVER (PARTITION BY class) AS n
+      FROM ({PREPARED_REVIEWS_SQL}))
+"""
+
+# Reference SQL: the reproducible 2.5% sample on the sampling hash.
+SAMPLE_FRACTION_SQL = f"""
+SELECT review_key, class, text FROM ({PREPARED_REVIEWS_SQL})
+WHERE CAST('0x' || substr(md5('7:' || review_key), 1, 15) AS BIGINT) % 10000 < 250
+"""
+
+# Reference SQL: class-balancing weights of the training rows.
+BALANCED_WEIGHTS_SQL = f"""
+WITH t AS (SELECT * FROM ({PREPARED_REVIEWS_SQL}) WHERE split = 'train')
+SELECT review_key, class,
+       (SELECT count(*) FROM t) * 1.0 / ((SELECT count(DISTINCT class) FROM t) * count(*) OVER (PARTITION BY class))
+         AS weight
+FROM t
+"""
+
+# Reference SQL: three stratified folds of the training rows.
+ASSIGN_FOLDS_SQL = f"""
+SELECT review_key, class,
+       CAST((row_number() OVER (PARTITION BY class ORDER BY h, text, row_no) - 1) % 3 AS INTEGER) AS fold
+FROM ({PREPARED_REVIEWS_SQL}) WHERE split = 'train'
+"""

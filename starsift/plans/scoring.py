@@ -141,3 +141,112 @@ def evaluate_score_runs(spark: SparkSession, data_dir: str, out_dir: str | None
     path = out_dir or output_dir(spark, "score_leaderboard")
     board.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL building block: scored rows with exact repeats removed.
+DISTINCT_SCORES_SQL = """
+SELECT DISTINCT run_id, row_id, label, prediction, p_negative, p_neutral, p_positive FROM model_scores
+"""
+
+# Reference SQL: every (run, actual, predicted) cell, zero cells included.
+CONFUSION_MATRIX_SQL = f"""
+WITH s AS ({DISTINCT_SCORES_SQL}),
+     cells AS (SELECT r.run_id, a.c AS actual, p.c AS predicted
+               FROM (SELECT DISTINCT run_id FROM s) r, (VALUES (0), (1), (2)) a(c), (VALUES (0), (1), (2)) p(c))
+SELECT cells.run_id, CAST(actual AS INTEGER) AS actual, CAST(predicted AS INTEGER) AS predicted,
+       count(s.run_id) AS n
+FROM cells LEFT JOIN s ON s.run_id = cells.run_id AND s.label = actual AND s.prediction = predicted
+GROUP BY cells.run_id, actual, predicted
+"""
+
+# Reference SQL: rows, correct rows and accuracy per run.
+ACCURACY_SQL = f"""
+SELECT run_id, count(*) AS n, count(*) FILTER (WHERE label = prediction) AS correct,
+       count(*) FILTER (WHERE label = prediction) * 1.0 / count(*) AS accuracy
+FROM ({DISTINCT_SCORES_SQL}) GROUP BY run_id
+"""
+
+# Reference SQL building block: per-class precision, recall, F1 and support of each run.
+PER_CLASS_SQL = f"""
+WITH s AS ({DISTINCT_SCORES_SQL}),
+     k AS (SELECT r.run_id, c.c AS class,
+                  (SELECT count(*) FROM s x WHERE x.run_id = r.run_id AND x.label = c.c) AS support,
+                  (SELECT count(*) FROM s x WHERE x.run_id = r.run_id AND x.prediction = c.c) AS predicted,
+                  (SELECT count(*) FROM s x WHERE x.run_id = r.run_id AND x.label = c.c
+                                               AND x.prediction = c.c) AS tp,
+                  (SELECT count(*) FROM s x WHERE x.run_id = r.run_id) AS n
+           FROM (SELECT DISTINCT run_id FROM s) r, (VALUES (0), (1), (2)) c(c)),
+     pr AS (SELECT *, CASE WHEN predicted = 0 THEN 0.0 ELSE tp * 1.0 / predicted END AS precision,
+                      CASE WHEN support = 0 THEN 0.0 ELSE tp * 1.0 / support END AS recall FROM k)
+SELECT *, CASE WHEN precision + recall = 0 THEN 0.0
+               ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM pr
+"""
+
+# Reference SQL: support-weighted precision and F1 per run.
+WEIGHTED_METRICS_SQL = f"""
+SELECT run_id, sum(precision * support) / sum(support) AS precision_weighted,
+       sum(f1 * support) / sum(support) AS f1_weighted
+FROM ({PER_CLASS_SQL}) GROUP BY run_id
+"""
+
+# Reference SQL: unweighted mean of class precision and recall per run.
+MACRO_METRICS_SQL = f"""
+SELECT run_id, avg(precision) AS macro_precision, avg(recall) AS macro_recall
+FROM ({PER_CLASS_SQL}) GROUP BY run_id
+"""
+
+# Reference SQL: per-class rows plus accuracy, macro and weighted rows per run.
+CLASSIFICATION_REPORT_SQL = f"""
+WITH p AS ({PER_CLASS_SQL})
+SELECT run_id, CAST(class AS VARCHAR) AS name, precision, recall, f1, support FROM p
+UNION ALL
+SELECT run_id, 'accuracy', sum(tp) * 1.0 / max(n), sum(tp) * 1.0 / max(n), sum(tp) * 1.0 / max(n), max(n)
+FROM p GROUP BY run_id
+UNION ALL
+SELECT run_id, 'macro avg', avg(precision), avg(recall), avg(f1), max(n) FROM p GROUP BY run_id
+UNION ALL
+SELECT run_id, 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+       sum(f1 * support) / sum(support), max(n)
+FROM p GROUP BY run_id
+"""
+
+# Reference SQL building block: one-vs-rest (row, class) pairs of runs with probabilities.
+BINARIZED_SQL = f"""
+WITH s AS ({DISTINCT_SCORES_SQL}),
+     runs AS (SELECT run_id FROM s GROUP BY run_id HAVING count(p_negative) > 0)
+SELECT run_id, row_id, CAST(c AS INTEGER) AS class, CAST(label = c AS INTEGER) AS is_pos,
+       CASE c WHEN 0 THEN p_negative WHEN 1 THEN p_neutral ELSE p_positive END AS score
+FROM s JOIN runs USING (run_id), (VALUES (0), (1), (2)) k(c)
+"""
+
+# Reference SQL: Mann-Whitney AUC (ties half) of each class curve of each run.
+AUC_PER_CLASS_SQL = f"""
+WITH b AS ({BINARIZED_SQL}),
+     g AS (SELECT run_id, class, score, sum(is_pos) AS pos, sum(1 - is_pos) AS neg
+           FROM b WHERE score IS NOT NULL GROUP BY run_id, class, score),
+     c AS (SELECT *, sum(pos) OVER (PARTITION BY run_id, class ORDER BY score DESC
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS above FROM g)
+SELECT run_id, class, sum(neg * (coalesce(above, 0) + 0.5 * pos)) / (sum(pos) * sum(neg)) AS auc
+FROM c GROUP BY run_id, class HAVING sum(pos) > 0 AND sum(neg) > 0
+"""
+
+# Reference SQL: mean class AUC per run with probabilities.
+AUC_OVR_MACRO_SQL = f"""
+SELECT run_id, avg(auc) AS auc_macro, CAST(count(*) AS INTEGER) AS n_classes
+FROM ({AUC_PER_CLASS_SQL}) GROUP BY run_id
+"""
+
+# Reference SQL: the run leaderboard by macro AUC.
+EVALUATE_SCORE_RUNS_SQL = f"""
+WITH p AS ({PER_CLASS_SQL}),
+     m AS (SELECT run_id, max(n) AS n_rows, sum(tp) * 1.0 / max(n) AS accuracy,
+                  sum(f1 * support) / sum(support) AS f1_weighted,
+                  sum(precision * support) / sum(support) AS precision_weighted,
+                  avg(recall) AS macro_recall FROM p GROUP BY run_id),
+     present AS (SELECT run_id, count(DISTINCT label) AS k FROM ({DISTINCT_SCORES_SQL}) GROUP BY run_id),
+     a AS (SELECT run_id, avg(auc) AS auc, count(*) AS k FROM ({AUC_PER_CLASS_SQL}) GROUP BY run_id),
+     j AS (SELECT m.*, CASE WHEN a.k = present.k THEN a.auc END AS roc_auc
+           FROM m JOIN present USING (run_id) LEFT JOIN a USING (run_id))
+SELECT *, CAST(row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, run_id) AS INTEGER) AS rank FROM j
+"""
