@@ -81,7 +81,8 @@ def linear_svm(n_train: int, C: float = 1.0, features: str = "features",
     """One-vs-rest hinge-loss SVMs minimising C * total hinge + 1/2 ||w||^2 per class."""
     svc = LinearSVC(regParam=1.0 / (C * n_train), maxIter=max_iter, standardization=False,
                     tol=1e-6, featuresCol=features)
-    return OneVsRest(classifier=svc, labelCol="class", featuresCol=features)
+    # The per-class fits are independent; run them as concurrent jobs.
+    return OneVsRest(classifier=svc, labelCol="class", featuresCol=features, parallelism=3)
 
 
 def svm_linear(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
@@ -116,8 +117,9 @@ def random_forest(spark: SparkSession, data_dir: str, trees: int = 10,
 def boosted_model(rounds: int = 100, rate: float = 0.3, depth: int = 6,
                   weight_col: str | None = None) -> OneVsRest:
     """Three-class boosting as one-vs-rest gradient-boosted trees."""
-    gbt = GBTClassifier(maxIter=rounds, stepSize=rate, maxDepth=min(depth, 30), seed=42)
-    ovr = OneVsRest(classifier=gbt, labelCol="class")
+    gbt = GBTClassifier(maxIter=rounds, stepSize=rate, maxDepth=min(depth, 30), seed=42,
+                        cacheNodeIds=True, checkpointInterval=10)
+    ovr = OneVsRest(classifier=gbt, labelCol="class", parallelism=3)
     if weight_col:
         ovr = ovr.setWeightCol(weight_col)
     return ovr
