@@ -58,11 +58,12 @@ def _scored(model_out: DataFrame, with_probs: bool = True) -> DataFrame:
 
 
 def logistic_model(n_train: int, C: float = 1.0, max_iter: int = 300,
-                   features: str = "features", weight_col: str | None = None) -> LogisticRegression:
+                   features: str = "features", weight_col: str | None = None,
+                   tol: float = 1e-10) -> LogisticRegression:
     """Softmax regression minimising C * total log-loss + 1/2 ||W||^2 (intercepts free)."""
     lr = LogisticRegression(featuresCol=features, labelCol="class", family="multinomial",
                             regParam=1.0 / (C * n_train), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-10)
+                            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
     if weight_col:
         lr = lr.setWeightCol(weight_col)
     return lr
