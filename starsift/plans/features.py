@@ -110,3 +110,19 @@ SELECT review_key, row_no, split, term,
        raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_key, row_no)) AS weight
 FROM w
 """
+
+# Reference SQL: per held-out row, distinct training terms, distinct unseen tokens, emptiness.
+TRANSFORM_HELDOUT_SQL = f"""
+WITH t AS ({PREPARED_TERMS_SQL}),
+     vocab AS (SELECT DISTINCT term FROM t WHERE split = 'train'),
+     held AS (SELECT review_key, row_no, split FROM ({PREPARED_REVIEWS_SQL}) WHERE split <> 'train'),
+     c AS (SELECT t.review_key, t.row_no,
+                  count(*) FILTER (WHERE v.term IS NOT NULL) AS n_terms,
+                  count(*) FILTER (WHERE v.term IS NULL) AS n_unseen
+           FROM t LEFT JOIN vocab v USING (term) WHERE t.split <> 'train'
+           GROUP BY t.review_key, t.row_no)
+SELECT held.review_key, held.row_no, held.split,
+       CAST(coalesce(n_terms, 0) AS INTEGER) AS n_terms, CAST(coalesce(n_unseen, 0) AS INTEGER) AS n_unseen,
+       coalesce(n_terms, 0) = 0 AS empty
+FROM held LEFT JOIN c USING (review_key, row_no)
+"""

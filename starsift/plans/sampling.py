@@ -186,3 +186,32 @@ SELECT review_key, class,
        CAST((row_number() OVER (PARTITION BY class ORDER BY h, text, row_no) - 1) % 3 AS INTEGER) AS fold
 FROM ({PREPARED_REVIEWS_SQL}) WHERE split = 'train'
 """
+
+# Reference SQL: every negative and neutral row, and 21% of the positive rows.
+DOWNSAMPLE_MAJORITY_SQL = f"""
+SELECT review_key, class, text FROM ({PREPARED_REVIEWS_SQL})
+WHERE class <> 2 OR CAST('0x' || substr(md5('7:' || review_key), 1, 15) AS BIGINT) % 10000 < 2100
+"""
+
+# Reference SQL: kept positive training rows, then neutral and negative rows drawn with
+# replacement by hashed rank.
+REBALANCE_CLASSES_SQL = f"""
+WITH train AS (SELECT * FROM ({PREPARED_REVIEWS_SQL}) WHERE split = 'train'),
+     kept AS (SELECT review_key, class FROM train
+              WHERE class = 2 AND CAST('0x' || substr(md5('7:' || review_key), 1, 15) AS BIGINT) % 10000 < 2100),
+     ranked AS (SELECT review_key, class,
+                       row_number() OVER (PARTITION BY class ORDER BY h, text, row_no) - 1 AS rk,
+                       count(*) OVER (PARTITION BY class) AS n_c
+                FROM train WHERE class IN (0, 1)),
+     sizes AS (SELECT DISTINCT class, n_c FROM ranked),
+     draws AS (SELECT class, unnest(range(0, (SELECT count(*) FROM kept) * num // 8)) AS draw
+               FROM (VALUES (1, 4), (0, 3)) c(class, num)),
+     picked AS (SELECT r.review_key, d.class, d.draw
+                FROM draws d JOIN sizes s USING (class)
+                JOIN ranked r ON r.class = d.class
+                 AND r.rk = CAST('0x' || substr(md5(CAST(d.class AS VARCHAR) || '-' || CAST(d.draw AS VARCHAR)
+                                                    || ':draw'), 1, 15) AS BIGINT) % s.n_c)
+SELECT review_key, class, CAST(NULL AS BIGINT) AS draw FROM kept
+UNION ALL
+SELECT review_key, class, draw FROM picked
+"""

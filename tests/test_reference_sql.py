@@ -33,6 +33,9 @@ CASES = {
     "sample_fraction": (sampling.sample_fraction, sampling.SAMPLE_FRACTION_SQL),
     "balanced_weights": (sampling.balanced_weights, sampling.BALANCED_WEIGHTS_SQL),
     "assign_folds": (sampling.assign_folds, sampling.ASSIGN_FOLDS_SQL),
+    "downsample_majority": (sampling.downsample_majority, sampling.DOWNSAMPLE_MAJORITY_SQL),
+    "rebalance_classes": (sampling.rebalance_classes, sampling.REBALANCE_CLASSES_SQL),
+    "transform_heldout": (features.transform_heldout, features.TRANSFORM_HELDOUT_SQL),
     "analyze_tokens": (features.analyze_tokens_query, features.ANALYZE_TOKENS_SQL),
     "fit_vocabulary": (features.fit_vocabulary, features.FIT_VOCABULARY_SQL),
     "top_vocabulary": (features.top_vocabulary, features.TOP_VOCABULARY_SQL),
