@@ -8,7 +8,6 @@ models are saved as weight tables.
 
 from __future__ import annotations
 
-import math
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, OneVsRest,
@@ -23,7 +22,7 @@ from starsift.operators.neighbors import knn_predict
 from starsift.operators.ordinal import with_ordinal
 from starsift.operators.persistence import NaiveBayesTextModel, complete_versions
 from starsift.operators.vectors import append_verified, probabilities, vectorizer
-from starsift.operators.vocabulary import (fit_vocabulary as fit_vocab, restrict, tfidf_weights,
+from starsift.operators.vocabulary import (fit_vocabulary as fit_vocab, tfidf_weights,
                                            top_vocabulary as top_vocab, with_idf)
 from starsift.plans.common import IDS, Corpus, prepared, tokenised_corpus
 from starsift.plans.sampling import balanced
