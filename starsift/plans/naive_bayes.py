@@ -129,3 +129,63 @@ SELECT review_key, row_no, label,
                                          + exp(s2 - greatest(s0, s1, s2))) AS p_positive
 FROM wide
 """
+
+
+def _softmax_sql(body: str) -> str:
+    """Prediction and softmax probabilities from per-class scores s0, s1, s2 of ``body``."""
+    top = "greatest(s0, s1, s2)"
+    total = f"(exp(s0 - {top}) + exp(s1 - {top}) + exp(s2 - {top}))"
+    return f"""
+SELECT review_key, row_no, label,
+       CAST(CASE WHEN s0 >= s1 AND s0 >= s2 THEN 0 WHEN s1 >= s2 THEN 1 ELSE 2 END AS INTEGER) AS prediction,
+       exp(s0 - {top}) / {total} AS p_negative, exp(s1 - {top}) / {total} AS p_neutral,
+       exp(s2 - {top}) / {total} AS p_positive
+FROM ({body})
+"""
+
+
+# Reference SQL: complement naive Bayes (alpha 1, no normalisation) scoring test rows.
+NB_COMPLEMENT_SQL = _softmax_sql(f"""
+WITH pr AS ({PREPARED_REVIEWS_SQL}),
+     t AS ({PREPARED_TERMS_SQL}),
+     classes AS (SELECT * FROM (VALUES (0), (1), (2)) c(class)),
+     vocab AS (SELECT DISTINCT term FROM t WHERE split = 'train'),
+     nct AS (SELECT term, class, sum(count) AS n FROM t WHERE split = 'train' GROUP BY term, class),
+     m AS (SELECT vocab.term, c.class,
+                  (SELECT coalesce(sum(n), 0) FROM nct x WHERE x.term = vocab.term AND x.class <> c.class) + 1.0 AS m
+           FROM vocab CROSS JOIN classes c),
+     w AS (SELECT term, class, -ln(m / sum(m) OVER (PARTITION BY class)) AS w FROM m),
+     test AS (SELECT review_key, row_no, class AS label FROM pr WHERE split = 'test'),
+     dots AS (SELECT t.review_key, t.row_no, w.class, sum(t.count * w.w) AS d
+              FROM t JOIN w ON w.term = t.term WHERE t.split = 'test' GROUP BY t.review_key, t.row_no, w.class)
+SELECT test.review_key, test.row_no, test.label,
+       coalesce(max(d) FILTER (WHERE class = 0), 0) AS s0, coalesce(max(d) FILTER (WHERE class = 1), 0) AS s1,
+       coalesce(max(d) FILTER (WHERE class = 2), 0) AS s2
+FROM test LEFT JOIN dots USING (review_key, row_no)
+GROUP BY test.review_key, test.row_no, test.label
+""")
+
+# Reference SQL: Bernoulli naive Bayes (alpha 1, presence of a term) scoring test rows.
+NB_BERNOULLI_SQL = _softmax_sql(f"""
+WITH pr AS ({PREPARED_REVIEWS_SQL}),
+     t AS ({PREPARED_TERMS_SQL}),
+     classes AS (SELECT * FROM (VALUES (0), (1), (2)) c(class)),
+     vocab AS (SELECT DISTINCT term FROM t WHERE split = 'train'),
+     nc AS (SELECT c.class, count(pr.class) AS n FROM classes c
+            LEFT JOIN pr ON pr.class = c.class AND pr.split = 'train' GROUP BY c.class),
+     df AS (SELECT term, class, count(*) AS k FROM t WHERE split = 'train' GROUP BY term, class),
+     p AS (SELECT vocab.term, nc.class, (coalesce(df.k, 0) + 1.0) / (nc.n + 2.0) AS p
+           FROM vocab CROSS JOIN nc LEFT JOIN df ON df.term = vocab.term AND df.class = nc.class),
+     base AS (SELECT nc.class, ln(nc.n * 1.0 / (SELECT sum(n) FROM nc)) + (SELECT sum(ln(1 - p)) FROM p
+                                                                       WHERE p.class = nc.class) AS b FROM nc),
+     test AS (SELECT review_key, row_no, class AS label FROM pr WHERE split = 'test'),
+     dots AS (SELECT t.review_key, t.row_no, p.class, sum(ln(p.p) - ln(1 - p.p)) AS d
+              FROM t JOIN p ON p.term = t.term WHERE t.split = 'test' GROUP BY t.review_key, t.row_no, p.class),
+     s AS (SELECT test.review_key, test.row_no, test.label, base.class, base.b + coalesce(dots.d, 0) AS s
+           FROM test CROSS JOIN base
+           LEFT JOIN dots ON dots.review_key = test.review_key AND dots.row_no = test.row_no
+                          AND dots.class = base.class)
+SELECT review_key, row_no, label, max(s) FILTER (WHERE class = 0) AS s0,
+       max(s) FILTER (WHERE class = 1) AS s1, max(s) FILTER (WHERE class = 2) AS s2
+FROM s GROUP BY review_key, row_no, label
+""")

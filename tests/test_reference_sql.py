@@ -42,6 +42,8 @@ CASES = {
     "bag_of_words": (features.bag_of_words, features.BAG_OF_WORDS_SQL),
     "tfidf": (features.tfidf, features.TFIDF_SQL),
     "nb_multinomial": (naive_bayes.nb_multinomial, naive_bayes.NB_MULTINOMIAL_SQL),
+    "nb_complement": (naive_bayes.nb_complement, naive_bayes.NB_COMPLEMENT_SQL),
+    "nb_bernoulli": (naive_bayes.nb_bernoulli, naive_bayes.NB_BERNOULLI_SQL),
     "confusion_matrix": (scoring.confusion_matrix, scoring.CONFUSION_MATRIX_SQL),
     "accuracy": (scoring.accuracy, scoring.ACCURACY_SQL),
     "weighted_metrics": (scoring.weighted_metrics, scoring.WEIGHTED_METRICS_SQL),
