@@ -8,7 +8,6 @@ models are saved as weight tables.
 
 from __future__ import annotations
 
-
 from pyspark import StorageLevel
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, OneVsRest,
                                        RandomForestClassifier)
