@@ -233,7 +233,9 @@ def load_or_fit(spark: SparkSession, corpus: Corpus, path: str) -> tuple[NaiveBa
 def model_load_or_fit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Scores from a reused saved model, or from one trained and saved in this run."""
     corpus = tokenised_corpus(prepared(spark, data_dir))
-    path = model_dir or default_model_path(spark, "nb_multinomial_text")
+    # Without a model folder the run gets a fresh one, so it trains and saves; pass the
+    # same ``model_dir`` again to reuse that model.
+    path = model_dir or output_dir(spark, "nb_multinomial_text")
     model, fitted = load_or_fit(spark, corpus, path)
     test = corpus.split_docs("test").select(*IDS, "text", F.col("class").alias("label"))
     return model.transform(test, IDS).select("review_key", "label", "prediction",

@@ -105,3 +105,15 @@ def test_grid_search_marks_one_best(spark, small_dir):
 def test_leaderboard_ranks_are_dense(spark, sf_dir):
     board = scoring.evaluate_score_runs(spark, sf_dir).orderBy("rank").collect()
     assert [r["rank"] for r in board] == list(range(1, len(board) + 1))
+
+
+def test_load_or_fit_reuses_complete_models_only(spark, small_dir, tmp_path):
+    path = str(tmp_path / "model")
+    # A half-written version (no completion marker), as an interrupted save leaves it.
+    (tmp_path / "model" / "v0000000000000-interrupted" / "weights").mkdir(parents=True)
+    first = models.model_load_or_fit(spark, small_dir, path).collect()
+    again = models.model_load_or_fit(spark, small_dir, path).collect()
+    assert first and all(r["fitted"] for r in first)
+    assert not any(r["fitted"] for r in again)
+    assert sorted((r["review_key"], r["prediction"]) for r in first) == \
+        sorted((r["review_key"], r["prediction"]) for r in again)
