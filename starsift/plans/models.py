@@ -246,7 +246,11 @@ def score_reviews_with_saved_model(spark: SparkSession, data_dir: str, model_dir
                                    out_dir: str | None = None) -> DataFrame:
     """Score every prepared review with the saved model; the scores table is written."""
     corpus = tokenised_corpus(prepared(spark, data_dir))
-    path = model_dir or default_model_path(spark, "nb_multinomial_text")
+    # The default model folder is keyed by the input folder, so a model trained on other
+    # data is never picked up.
+    import hashlib
+    data_key = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    path = model_dir or default_model_path(spark, f"nb_multinomial_text-{data_key}")
     model, _ = load_or_fit(spark, corpus, path)
     docs = corpus.docs.select(*IDS, "split", "text", F.col("class").alias("label"))
     scored = model.transform(docs, IDS).select("review_key", "split", "label", "prediction", *PROB_COLS)
