@@ -133,6 +133,11 @@ def gaussian_model(sums: DataFrame, counts: dict[int, int], var_smoothing: float
             {c: -0.5 * k[i] for i, c in enumerate(classes)})
 
 
+def _adder(i: int):
+    """Fold step adding the i-th class contribution of an entry."""
+    return lambda acc, e: acc + e["v"][i]
+
+
 def score_terms(docs: DataFrame, terms: DataFrame, weights: DataFrame, id_cols: list[str],
                 const: dict[int, float], value_col: str = "count", classes=CLASSES) -> DataFrame:
     """Joint scores per document: ``docs`` columns plus score0..scoreK-1.
@@ -142,13 +147,18 @@ def score_terms(docs: DataFrame, terms: DataFrame, weights: DataFrame, id_cols:
     has_w2 = "w2" in weights.columns
     j = terms.join(weights, "term")
     x = F.col(value_col).cast("double")
-    aggs = []
+    contribs = []
     for i, c in enumerate(classes):
         term = x * F.col("w1")[i]
         if has_w2:
             term = term + x * x * F.col("w2")[i]
-        aggs.append(F.sum(term).alias(f"_t{c}"))
-    sums = j.groupBy(*id_cols).agg(*aggs)
+        contribs.append(term)
+    # Each document's terms are added in term order, so the same model scores the same
+    # text to the same bits however the rows are partitioned.
+    per_doc = (j.select(*id_cols, F.struct(F.col("term"), F.array(*contribs).alias("v")).alias("_e"))
+                .groupBy(*id_cols).agg(F.array_sort(F.collect_list("_e")).alias("_l")))
+    sums = per_doc.select(*id_cols, *[
+        F.aggregate("_l", F.lit(0.0), _adder(i)).alias(f"_t{c}") for i, c in enumerate(classes)])
     out = docs.join(sums, id_cols, "left")
     for c in classes:
         out = out.withColumn(f"score{c}", F.lit(const[c]) + F.coalesce(F.col(f"_t{c}"), F.lit(0.0)))

@@ -85,7 +85,7 @@ def test_reloaded_model_scores_identically(spark, small_dir):
     rows = out.collect()
     assert rows
     assert all(r["prediction_saved"] == r["prediction_loaded"] for r in rows)
-    assert max(r["max_prob_diff"] for r in rows) < 1e-9
+    assert max(r["max_prob_diff"] for r in rows) == 0.0
 
 
 def test_probabilities_sum_to_one(spark, small_dir):
