@@ -97,3 +97,19 @@ FROM (SELECT review_key, row_no, split, class,
       FROM ({PREPARED_REVIEWS_SQL}))
 GROUP BY review_key, row_no, split, class, term
 """
+
+
+ROWS_PER_FIT_TASK = 50_000
+
+
+def sized_for_fit(df: DataFrame, n_rows: int) -> DataFrame:
+    """Fewer, fuller partitions for an iterative model fit over ``n_rows`` rows.
+
+    Iterative fits (L-BFGS, tree levels) run one Spark job per step, and for small
+    inputs the per-task cost of every step dominates.  Inputs are narrowed (without a
+    shuffle) to about ``ROWS_PER_FIT_TASK`` rows per partition; large inputs keep their
+    partitioning.
+    """
+    import math
+    target = max(1, math.ceil(n_rows / ROWS_PER_FIT_TASK))
+    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df

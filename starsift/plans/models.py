@@ -23,7 +23,7 @@ from starsift.operators.persistence import NaiveBayesTextModel, complete_version
 from starsift.operators.vectors import append_verified, probabilities, vectorizer
 from starsift.operators.vocabulary import (fit_vocabulary as fit_vocab, tfidf_weights,
                                            top_vocabulary as top_vocab, with_idf)
-from starsift.plans.common import IDS, Corpus, prepared, tokenised_corpus
+from starsift.plans.common import IDS, Corpus, prepared, sized_for_fit, tokenised_corpus
 from starsift.plans.sampling import balanced
 from starsift.session import checkpoint_dir, output_dir
 
@@ -71,7 +71,8 @@ def logistic_regression(spark: SparkSession, data_dir: str, C: float = 1.0) -> D
     """L2 softmax regression on TF-IDF; class probabilities for each test row."""
     data = featurize(tokenised_corpus(prepared(spark, data_dir)))
     train = data.where(F.col("split") == "train")
-    model = logistic_model(train.count(), C).fit(train)
+    n = train.count()
+    model = logistic_model(n, C).fit(sized_for_fit(train, n))
     return _scored(model.transform(data.where(F.col("split") == "test")))
 
 
@@ -88,7 +89,8 @@ def svm_linear(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
     """Multiclass linear SVM on TF-IDF; predicted class per test row."""
     data = featurize(tokenised_corpus(prepared(spark, data_dir)))
     train = data.where(F.col("split") == "train")
-    model = linear_svm(train.count(), C).fit(train)
+    n = train.count()
+    model = linear_svm(n, C).fit(sized_for_fit(train, n))
     return _scored(model.transform(data.where(F.col("split") == "test")), with_probs=False)
 
 
@@ -109,7 +111,7 @@ def random_forest(spark: SparkSession, data_dir: str, trees: int = 10,
     train = data.where(F.col("split") == "train")
     rf = RandomForestClassifier(labelCol="class", numTrees=trees, maxDepth=depth or 30,
                                 featureSubsetStrategy="sqrt", seed=42, minInstancesPerNode=1)
-    model = rf.fit(train)
+    model = rf.fit(sized_for_fit(train, train.count()))
     return _scored(model.transform(data.where(F.col("split") == "test")))
 
 
@@ -131,7 +133,8 @@ def boosted_trees(spark: SparkSession, data_dir: str, rounds: int = 100, rate: f
     train = data.where(F.col("split") == "train")
     if weighted:
         train = balanced(train)
-    model = boosted_model(rounds, rate, depth, "weight" if weighted else None).fit(train)
+    model = boosted_model(rounds, rate, depth, "weight" if weighted else None).fit(
+        sized_for_fit(train, train.count()))
     out = margins_to_probs(model.transform(data.where(F.col("split") == "test")), scale=2.0)
     return out.withColumn("label", F.col("class")).withColumn(
         "prediction", F.col("prediction").cast("int")).select(*OUT)
