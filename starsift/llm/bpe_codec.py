@@ -13,7 +13,7 @@ never produced: their spelling is ordinary text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -22,25 +22,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starsift.llm.batches import replace_column
 from starsift.llm.vocabularies import read_ranks, split, vocabulary_path
-from starsift.session import ship_package
 from starsift.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
+class Remembered(dict):
+    """Values of a function, worked out when first asked for; emptied when it gets large."""
+
+    largest = 1_000_000
+
+    def __init__(self, function):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key):
+        if len(self) >= self.largest:
+            self.clear()
+        value = self[key] = self.function(key)
+        return value
+
+
 class Codec:
     """Encodes and decodes single strings with one vocabulary."""
 
-    remembered = 500_000  # pieces, and pairs of tokens, that are kept
-
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self.endings = {token[k:] for token in ranks for k in range(len(token))}
-        self.follows: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.follows = Remembered(self._may_follow)
+        self.pieces = Remembered(self._encode_piece)
 
     def _merged(self, data: bytes) -> list[int]:
         """The encoding by its definition, for the few bytes of one or two tokens."""
@@ -54,27 +68,28 @@ class Codec:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[p] for p in parts]
 
-    def _may_follow(self, before: int, token: int) -> bool:
-        """``before`` is -1 at the start of the string."""
-        found = self.follows.get((before, token))
-        if found is None:
-            pair = [token] if before < 0 else [before, token]
-            found = self._merged(b"".join(map(self.tokens.__getitem__, pair))) == pair
-            if len(self.follows) > self.remembered:
-                self.follows.clear()
-            self.follows[before, token] = found
-        return found
+    def _may_follow(self, pair: tuple[int, int]) -> bool:
+        """Whether two tokens can be neighbours; the first is -1 at the start of the string."""
+        ids = [i for i in pair if i >= 0]
+        return self._merged(b"".join(map(self.tokens.__getitem__, ids))) == ids
+
+    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+        last: list[int] = []
+        self.extend(last, piece.encode("utf-8", "replace"))
+        return tuple(self.tokens_of(last))
 
     def extend(self, last: list[int], data: bytes, stop: int | None = None) -> None:
         """Grow the table ``last`` for prefixes of ``data``, up to ``stop`` bytes."""
+        rank_of, follows, endings = self.ranks.get, self.follows, self.endings
         for end in range(len(last) + 1, (len(data) if stop is None else stop) + 1):
-            for start in range(end - 1, max(-1, end - self.longest - 1), -1):
+            for start in range(end - 1, -1, -1):
                 part = data[start:end]
-                token = self.ranks.get(part)
-                if token is not None and self._may_follow(last[start - 1] if start else -1, token):
-                    last.append(token)
-                    break
-                if part not in self.endings:
+                token = rank_of(part)
+                if token is not None:
+                    if follows[last[start - 1] if start else -1, token]:
+                        last.append(token)
+                        break
+                elif part not in endings:
                     raise ValueError(f"the vocabulary can't encode byte {end - 1}")
 
     def edit(self, last: list[int], old: bytes, start: int, end: int, new: bytes) -> tuple[list[int], bytes]:
@@ -98,54 +113,43 @@ class Codec:
         return ids[::-1]
 
     def encode(self, text: str | None) -> list[int]:
-        pieces = split(text or "")
-        known = self.pieces
-        if len(known) > self.remembered:
-            known.clear()
-        for piece in set(pieces).difference(known):
-            last: list[int] = []
-            self.extend(last, piece.encode("utf-8", "replace"))
-            known[piece] = tuple(self.tokens_of(last))
-        return list(chain.from_iterable(map(known.__getitem__, pieces)))
+        return list(chain.from_iterable(map(self.pieces.__getitem__, split(text or ""))))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def _with_column(df: DataFrame, column: str, name: str, kind: pa.DataType, spark_kind: T.DataType, path: str,
-                 convert) -> DataFrame:
-    """``df`` with ``column`` replaced by ``name``: ``convert(codec, values)`` for each batch."""
-    spark = df.sparkSession
-    ship_package(spark)
-    shipped = spark.sparkContext.broadcast(read_ranks(path))
+_CODECS: dict[str, Codec] = {}  # of this Python worker, which runs many tasks
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shipped.value)
-        for batch in batches:
-            arrays = [batch.column(c) for c in kept]
-            yield pa.RecordBatch.from_arrays([*arrays, convert(codec, batch.column(column)).cast(kind)], [*kept, name])
 
-    kept = [c for c in df.columns if c not in (column, name)]
-    schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(name, spark_kind)])
-    return df.select(*kept, column).mapInArrow(run, schema)
+def _codec(path: str, ranks) -> Codec:
+    if path not in _CODECS:
+        _CODECS[path] = Codec(ranks.value)
+    return _CODECS[path]
 
 
 def encode_texts(df: DataFrame, path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``df`` with the token ids of a text column in place of the text."""
-    def convert(codec: Codec, texts: pa.Array) -> pa.Array:
-        ids = [np.array(codec.encode(t), np.int32) for t in texts.to_pylist()]
+    ranks = df.sparkSession.sparkContext.broadcast(read_ranks(path))
+
+    def convert(texts: list[str | None]) -> list[pa.Array]:
+        codec = _codec(path, ranks)
+        ids = [np.array(codec.encode(t), np.int32) for t in texts]
         ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))]
 
-    return _with_column(df, text_col, ids_col, pa.list_(pa.int32()), T.ArrayType(T.IntegerType()), path, convert)
+    return replace_column(df, text_col, [T.StructField(ids_col, T.ArrayType(T.IntegerType()))], convert)
 
 
 def decode_ids(df: DataFrame, path: str, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
     """``df`` with the bytes that a column of token ids stands for in place of the ids."""
-    def convert(codec: Codec, ids: pa.Array) -> pa.Array:
-        return pa.array([codec.decode(x or ()) for x in ids.to_pylist()], pa.binary())
+    ranks = df.sparkSession.sparkContext.broadcast(read_ranks(path))
+
+    def convert(ids: list[list[int] | None]) -> list[pa.Array]:
+        codec = _codec(path, ranks)
+        return [pa.array([codec.decode(x or ()) for x in ids], pa.binary())]
 
-    return _with_column(df, ids_col, bytes_col, pa.binary(), T.BinaryType(), path, convert)
+    return replace_column(df, ids_col, [T.StructField(bytes_col, T.BinaryType())], convert)
 
 
 def round_trip(docs: DataFrame, path: str) -> DataFrame:

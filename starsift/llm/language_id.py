@@ -20,10 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starsift.llm.batches import replace_column
 from starsift.session import ship_package
 from starsift.sources.tables import read_table
 
@@ -84,6 +86,15 @@ class Encoder:
         return np.divide(out, length, out=out, where=length > 0)
 
 
+_ENCODERS: list[Encoder] = []  # of this Python worker, which runs many tasks
+
+
+def _encoder() -> Encoder:
+    if not _ENCODERS:
+        _ENCODERS.append(Encoder())
+    return _ENCODERS[0]
+
+
 def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for start in range(0, len(batch), _TEXTS):
@@ -95,7 +106,7 @@ def fit_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "l
     ship_package(labelled.sparkSession)
 
     def bundles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, sums = Encoder(), {}
+        encoder, sums = _encoder(), {}
         for part in _parts(batches):
             vectors = np.rint(encoder.bundle(list(part["text"])) * UNIT).astype(np.int64)
             langs = part["lang"].to_numpy()
@@ -116,23 +127,18 @@ def fit_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "l
 
 def predict(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
     """The other columns of ``docs`` with ``lang_pred`` and ``score`` in place of the text."""
-    ship_package(docs.sparkSession)
-    names = np.array([*profiles, UNKNOWN], dtype=object)
+    names = [*profiles, UNKNOWN]
     matrix = np.array([*profiles.values(), np.zeros(DIMENSIONS)], np.float32).T
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder()
-        for part in _parts(batches):
-            vectors = encoder.bundle(list(part[text_col]))
-            cosine = np.clip(vectors @ matrix, 0, 1).astype(np.float64)
-            best = cosine.argmax(axis=1)
-            best[~vectors.any(axis=1)] = len(names) - 1
-            yield part.drop(columns=text_col).assign(lang_pred=names[best], score=cosine[np.arange(len(part)), best])
-
-    kept = docs.drop(text_col, "lang_pred", "score")
-    found = T.StructType([*kept.schema, T.StructField("lang_pred", T.StringType()),
-                          T.StructField("score", T.DoubleType())])
-    return docs.select(*kept.columns, text_col).mapInPandas(score, found)
+    def convert(texts: list[str | None]) -> list[pa.Array]:
+        vectors = _encoder().bundle(texts)
+        cosine = np.clip(vectors @ matrix, 0, 1).astype(np.float64)
+        best = cosine.argmax(axis=1)
+        best[~vectors.any(axis=1)] = len(names) - 1
+        return [pa.array([names[i] for i in best], pa.string()), pa.array(cosine[np.arange(len(best)), best])]
+
+    fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    return replace_column(docs, text_col, fields, convert, rows=_TEXTS)
 
 
 def predictions(docs: DataFrame) -> DataFrame:
