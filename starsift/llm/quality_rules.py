@@ -18,11 +18,10 @@ one document the lowest does.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.llm.expressions import with_value
 from starsift.llm.tables import stored
 from starsift.sources.tables import read_table
 
@@ -40,11 +39,6 @@ DOUBT = 0.05
 CUTOFFS = [round(0.001 * 1.2 ** k, 6) for k in range(38)]
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` worked out once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _without(text: Column, letters: str) -> Column:
     return F.length(F.translate(text, letters, ""))
 
@@ -62,11 +56,11 @@ def _repeated_words(words: Column) -> Column:
 
         placed = F.transform(grams, lambda g, i: F.struct(g.alias("gram"), i.alias("at")))
         return F.when(F.size(F.array_distinct(grams)) == F.size(grams), 0).otherwise(
-            _with(F.sort_array(placed), marked))
+            with_value(F.sort_array(placed), marked))
 
     grams = F.transform(F.sequence(F.lit(0), F.size(words) - 3),
                         lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
-    return F.when(F.size(words) < 4, 0).otherwise(_with(grams, counted))
+    return F.when(F.size(words) < 4, 0).otherwise(with_value(grams, counted))
 
 
 def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -77,9 +71,9 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = docs.select(
         F.col(id_col), F.col(stratum_col).cast("string").alias("stratum"),
-        _with(words, lambda w: F.struct(F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words"))
+        with_value(words, lambda w: F.struct(F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words"))
               ).alias("w"),
-        _with(lines, lambda x: F.struct(F.size(x).alias("n_lines"),
+        with_value(lines, lambda x: F.struct(F.size(x).alias("n_lines"),
                                         (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))).alias("l"),
         _without(text, SPACES).alias("word_chars"),
         (F.length(text) - _without(text, SYMBOLS)).alias("n_symbols"),
@@ -107,7 +101,7 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     steps = F.when(k > 0, F.sequence(F.lit(1).cast("long"), k)).otherwise(F.array().cast("array<long>"))
     log_term = F.aggregate(steps, n * F.log1p(F.lit(-p)), lambda s, i: s + F.log((n - i + 1) / i * odds))
     sums = F.aggregate(F.reverse(steps), F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total")),
-                       lambda s, i: _with(s["term"] * i / ((n - i + 1) * odds), lambda t: F.struct(
+                       lambda s, i: with_value(s["term"] * i / ((n - i + 1) * odds), lambda t: F.struct(
                            t.alias("term"), (s["total"] + t).alias("total"))))
     return F.exp(log_term) * sums["total"]
 
