@@ -20,16 +20,17 @@ join only rows with the same set.  Repeated rows get the same answer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starsift.llm.batches import replace_column
 from starsift.llm.components import connected_components
-from starsift.llm.tables import stored
+from starsift.llm.tables import probably_in, stored
 from starsift.session import ship_package
 from starsift.sources.tables import read_table
 
@@ -40,6 +41,9 @@ PERCENT = 85
 # Shingles of one block of a group; a task holds two blocks.
 BLOCK_SHINGLES = 1_000_000
 
+SIGNED = [T.StructField("n_shingles", T.LongType()), T.StructField("set_hash", T.BinaryType()),
+          T.StructField("keys", T.ArrayType(T.LongType()))]
+
 _U = np.uint64
 _MIX = _U(0xBF58476D1CE4E5B9)
 _STEP = [_U(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in range(SHINGLE_WORDS)]
@@ -85,22 +89,21 @@ def signature_keys(shingles: np.ndarray) -> list[int]:
             for c, chunk in enumerate(values) for left_out in range(WIDTH)]
 
 
-def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    shingler = Shingler()
-    for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["id"], batch["text"]):
-            s = shingler(text)
-            rows.append((doc_id, len(s), xxhash.xxh3_128_digest(s.tobytes()), signature_keys(s) if len(s) else []))
-        yield pd.DataFrame(rows, columns=["id", "n_shingles", "set_hash", "keys"]).astype({"id": "Int64"})
+_SHINGLER = Shingler()  # of this Python worker, which runs many tasks
+
+
+def _sign(texts: list[str | None]) -> list[pa.Array]:
+    sets = [_SHINGLER(t) for t in texts]
+    return [pa.array([len(s) for s in sets], pa.int64()),
+            pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+            pa.array([signature_keys(s) if len(s) else [] for s in sets], pa.list_(pa.int64()))]
 
 
 def _connect(key: tuple, docs: pd.DataFrame) -> pd.DataFrame:
     """Connected documents of one task: each id with the smallest id it is connected to here."""
     _, first, second = key
-    shingler = Shingler()
     docs = docs.drop_duplicates("id").sort_values("id", ignore_index=True)
-    sets = [shingler(text) for text in docs["text"]]
+    sets = [_SHINGLER(text) for text in docs["text"]]
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     flat = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int64)
@@ -149,13 +152,12 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """``id_col, n_shingles, component_id, kept`` for every row of ``docs``."""
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = stored(texts.mapInPandas(_sign, "id long, n_shingles long, set_hash binary, keys array<long>"),
-                    "near-signatures")
+    signed = stored(replace_column(texts, "text", SIGNED, _sign), "near-signatures")
     # One document stands for all with the same set.
     sets = (signed.where("n_shingles > 0").groupBy("set_hash")
             .agg(F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")))
     tasks = _candidate_groups(sets.where("id IS NOT NULL"))
-    links = stored(tasks.join(texts, "id").groupBy("group", "first", "second")
+    links = stored(tasks.join(probably_in(texts, tasks, "id"), "id").groupBy("group", "first", "second")
                    .applyInPandas(_connect, "a long, b long"), "near-links")
     found = connected_components(links)
     stands = (sets.join(found, "id", "left")
