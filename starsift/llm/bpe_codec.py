@@ -13,8 +13,8 @@ never produced: their spelling is ordinary text.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsift.llm.batches import replace_column
-from starsift.llm.vocabularies import read_ranks, split, vocabulary_path
+from starsift.llm.vocabularies import WordMemory, read_ranks, vocabulary_path
 from starsift.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -32,7 +32,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 class Remembered(dict):
     """Values of a function, worked out when first asked for; emptied when it gets large."""
 
-    largest = 1_000_000
+    largest = 500_000
 
     def __init__(self, function):
         super().__init__()
@@ -54,7 +54,7 @@ class Codec:
         self.longest = max(map(len, ranks))
         self.endings = {token[k:] for token in ranks for k in range(len(token))}
         self.follows = Remembered(self._may_follow)
-        self.pieces = Remembered(self._encode_piece)
+        self.words = WordMemory(self._encode_pieces, b"".join)
 
     def _merged(self, data: bytes) -> list[int]:
         """The encoding by its definition, for the few bytes of one or two tokens."""
@@ -73,15 +73,16 @@ class Codec:
         ids = [i for i in pair if i >= 0]
         return self._merged(b"".join(map(self.tokens.__getitem__, ids))) == ids
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        last: list[int] = []
-        self.extend(last, piece.encode("utf-8", "replace"))
-        return tuple(self.tokens_of(last))
-
     def extend(self, last: list[int], data: bytes, stop: int | None = None) -> None:
         """Grow the table ``last`` for prefixes of ``data``, up to ``stop`` bytes."""
         rank_of, follows, endings = self.ranks.get, self.follows, self.endings
         for end in range(len(last) + 1, (len(data) if stop is None else stop) + 1):
+            # Often the new byte just lengthens the last token.
+            start = end - 1 - len(self.tokens[last[-1]]) if last else 0
+            token = rank_of(data[start:end])
+            if token is not None and follows[last[start - 1] if start else -1, token]:
+                last.append(token)
+                continue
             for start in range(end - 1, -1, -1):
                 part = data[start:end]
                 token = rank_of(part)
@@ -112,8 +113,28 @@ class Codec:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
+    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
+        """Encode pieces in order, so that each one keeps the table of what it shares with the last."""
+        out, before, last = {}, b"", []
+        for piece in sorted(pieces):
+            data = piece.encode("utf-8", "replace")
+            shared = 0
+            for a, b in zip(before, data):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared:]
+            self.extend(last, data)
+            out[piece] = array("i", self.tokens_of(last)).tobytes()
+            before = data
+        return out
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """The ids of each text, as 32-bit numbers."""
+        return [np.frombuffer(ids, np.int32) for ids in self.words([t or "" for t in texts])]
+
     def encode(self, text: str | None) -> list[int]:
-        return list(chain.from_iterable(map(self.pieces.__getitem__, split(text or ""))))
+        return self.encode_all([text])[0].tolist()
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -133,12 +154,11 @@ def encode_texts(df: DataFrame, path: str, text_col: str = "text", ids_col: str
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(path))
 
     def convert(texts: list[str | None]) -> list[pa.Array]:
-        codec = _codec(path, ranks)
-        ids = [np.array(codec.encode(t), np.int32) for t in texts]
+        ids = _codec(path, ranks).encode_all(texts)
         ends = np.cumsum([0, *map(len, ids)])
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))]
 
-    return replace_column(df, text_col, [T.StructField(ids_col, T.ArrayType(T.IntegerType()))], convert)
+    return replace_column(df, text_col, [T.StructField(ids_col, T.ArrayType(T.IntegerType()))], convert, rows=1024)
 
 
 def decode_ids(df: DataFrame, path: str, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsift.llm.batches import replace_column
-from starsift.llm.vocabularies import read_merges, split, vocabulary_path
+from starsift.llm.vocabularies import WordMemory, read_merges, vocabulary_path
 from starsift.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -31,7 +31,6 @@ _NEVER = np.int64(1) << 40  # the rank of a pair that is not merged
 class Counter:
     """Counts tokens with one vocabulary."""
 
-    remembered = 1_000_000  # pre-tokens whose count is kept
     together = 4_000_000  # bytes merged in one batch
 
     def __init__(self, byte_ids: list[int], merges: list[tuple[int, int, int]], special: list[str]):
@@ -41,7 +40,7 @@ class Counter:
         order = np.argsort(pairs)
         self.pairs, self.ranks, self.joined = pairs[order], order, table[:, 2]
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
-        self.known: dict[str, int] = {}
+        self.words = WordMemory(self._count_pieces, sum)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = (left << 32) | right
@@ -89,27 +88,23 @@ class Counter:
             rank[changed] = np.where(ends[changed], _NEVER, self._rank(symbols[changed], symbols[right]))
         return counts
 
+    def _count_pieces(self, pieces: set[str]) -> dict[str, int]:
+        ordered, start, out = sorted(pieces, key=len), 0, {}
+        while start < len(ordered):
+            end, held = start, 0
+            while end < len(ordered) and held < self.together:
+                held += len(ordered[end])
+                end += 1
+            part = ordered[start:end]
+            out.update(zip(part, self.merge([p.encode("utf-8", "replace") for p in part]).tolist()))
+            start = end
+        return out
+
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text."""
-        extra = [0] * len(texts)
-        if self.special:
-            parts = [self.special.split(t) for t in texts]
-            extra = [len(p) - 1 for p in parts]
-            pieces = [split(p[0]) if len(p) == 1 else [x for part in p for x in split(part)] for p in parts]
-        else:
-            pieces = [split(t) for t in texts]
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        new = sorted(set().union(*pieces).difference(self.known), key=len)
-        batch, held = [], 0
-        for i, piece in enumerate(new):
-            batch.append(piece)
-            held += len(piece)
-            if held >= self.together or i == len(new) - 1:
-                counts = self.merge([p.encode("utf-8", "replace") for p in batch])
-                self.known.update(zip(batch, counts.tolist()))
-                batch, held = [], 0
-        return [n + sum(map(self.known.__getitem__, p)) for n, p in zip(extra, pieces)]
+        parts = [self.special.split(t) if self.special else [t] for t in texts]
+        counts = iter(self.words([x for p in parts for x in p]))
+        return [len(p) - 1 + sum(next(counts) for _ in p) for p in parts]
 
 
 _COUNTERS: dict[str, Counter] = {}  # of this Python worker, which runs many tasks
@@ -124,7 +119,7 @@ def count_tokens(df: DataFrame, path: str, text_col: str = "text", count_col: st
             _COUNTERS[path] = Counter(*tables.value)
         return [pa.array(_COUNTERS[path].count([t or "" for t in texts]), pa.int64())]
 
-    return replace_column(df, text_col, [T.StructField(count_col, T.LongType())], convert)
+    return replace_column(df, text_col, [T.StructField(count_col, T.LongType())], convert, rows=1024)
 
 
 def token_lengths(docs: DataFrame, path: str, limit: int = TOKEN_LIMIT) -> DataFrame:

@@ -12,7 +12,7 @@ from starsift.llm import bpe_codec
 from starsift.llm.vocabularies import SPLIT_PATTERN, read_ranks, vocabulary_path
 
 TEXTS = ["", None, "Hello  world's\n\n end ", " " * 300, "a" * 5_000, "<|endoftext|>", "naïve 北京市 ١٢٣ 👩‍👩‍👧 é",
-         "\x1c\x1d x\x85y z 　 ", "\x00\x07", "ABCdef123___---===" * 40, "x" * 127 + " " + "=" * 500]
+         "\x1c\x1d x\x85y z 　 ", "\x00\x07", " a  b\n c \td 's e", "x\n y", "a ", "ABCdef123___---===" * 40, "x" * 127 + " " + "=" * 500]
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ from starsift.llm import token_counts
 from starsift.llm.vocabularies import read_merges, vocabulary_path
 
 TEXTS = ["", None, "Hello  world's\n\n end ", " " * 300, "a" * 5_001, "x<|endoftext|> y<|endoftext|><|endoftext|>",
-         "naïve 北京市 ١٢٣ 👩‍👩‍👧 é", "\x1c\x1d x\x85y z 　 ", "\x00\x07", "ABCdef123___---===" * 40, "aaa aaaa aaaaa"]
+         "naïve 北京市 ١٢٣ 👩‍👩‍👧 é", "\x1c\x1d x\x85y z 　 ", "\x00\x07", " a  b\n c \td 's e", "x\n y", "a ", "ABCdef123___---===" * 40, "aaa aaaa aaaaa"]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,7 @@ def test_equal_to_the_library(path, library):
     want = [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
     assert counter.count(texts) == want
     counter.together = 50  # many small batches
-    counter.known.clear()
+    counter.words.words.clear()
     assert counter.count(texts) == want
 
 
