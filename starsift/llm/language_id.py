@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,14 +141,25 @@ def predict(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "t
     return replace_column(docs, text_col, fields, convert, rows=_TEXTS)
 
 
+def learnable() -> Column:
+    """False for the quarter of the rows that is held out, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 != 2
+
+
+def drop_unidentified(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose language can't be told: those without a letter."""
+    profiles = fit_profiles(docs.where(learnable()))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    return predict(whole, profiles).where(F.col("lang_pred") != UNKNOWN).select("doc.*")
+
+
 def predictions(docs: DataFrame) -> DataFrame:
     """``doc_id, held_out, lang_pred, score``: languages learned from three quarters of the rows.
 
-    The quarter held out is chosen by a checksum of the id; its labels are never read.
+    The labels of the quarter held out are never read.
     """
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    profiles = fit_profiles(docs.where(~held_out))
-    return predict(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"), profiles)
+    profiles = fit_profiles(docs.where(learnable()))
+    return predict(docs.select("doc_id", (~F.coalesce(learnable(), F.lit(True))).alias("held_out"), "text"), profiles)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

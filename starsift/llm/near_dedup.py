@@ -169,7 +169,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that have a near copy with a smaller id."""
+    """``docs`` with one document of each group, that with the smallest id.
+
+    Rows without an id can't be named, so they all stay.
+    """
     groups = near_groups(docs, id_col, text_col)
     dropped = groups.where(~F.col("kept")).select(id_col).distinct()
     return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
