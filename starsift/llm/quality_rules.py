@@ -121,9 +121,9 @@ def safe_cutoffs(labelled: DataFrame, rules: list[str] = RULES, risk: float = RU
                                       F.lit(0).cast("long"), lambda a, s: a + s[field])
     tests = (held.select("*", F.posexplode(F.array(*map(F.lit, CUTOFFS))).alias("at", "cutoff"))
              .select("stratum", "rule", "n", "at", "cutoff", total("good").alias("lost"), total("bad").alias("caught")))
-    strata = labelled.select("stratum").distinct().agg(F.count(F.lit(1)).alias("strata"))
+    strata = labelled.select("stratum").distinct().count()
     tail = F.when(F.col("lost") < F.col("n") * risk, binomial_tail(F.col("lost"), F.col("n"), risk)).otherwise(1.0)
-    tested = tests.join(F.broadcast(strata)).withColumn("safe", tail <= doubt / (F.col("strata") * len(rules)))
+    tested = tests.withColumn("safe", tail <= doubt / max(1, strata * len(rules)))
     # The sequence runs from the loosest cutoff down to the first one that isn't safe.
     tested = tested.groupBy("stratum", "rule").agg(
         F.max(F.when(~F.col("safe"), F.col("at"))).alias("stop"),

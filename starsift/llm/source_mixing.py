@@ -82,12 +82,12 @@ def plan_sources(measured: DataFrame, max_repeats: float | None = MAX_REPEATS,
     """
     totals = stored(measured.groupBy("source").agg(F.sum("tokens").alias("tokens")), "mixing-totals")
     exponent = find_exponent(totals, max_repeats, entropy)
-    scale = totals.agg(F.max("tokens").alias("_most"),
-                       F.sum(F.pow(F.col("tokens").cast("double"), F.lit(exponent))).alias("_all"))
+    power = F.pow(F.col("tokens").cast("double"), F.lit(exponent))
+    most, all_powers = totals.agg(F.max("tokens"), F.sum(power)).first()
     # Rounded, so that a share meant to be whole isn't cut short by the last bits.
-    plan = (totals.join(F.broadcast(scale)).select(
-        "source", "tokens", (F.pow(F.col("tokens").cast("double"), F.lit(exponent)) / F.col("_all")).alias("weight"),
-        F.round(F.pow(F.col("_most") / F.col("tokens"), F.lit(1 - exponent)), 9).alias("passes"))
+    plan = (totals.select(
+        "source", "tokens", (power / F.lit(all_powers)).alias("weight"),
+        F.round(F.pow(F.lit(most) / F.col("tokens"), F.lit(1 - exponent)), 9).alias("passes"))
         .withColumn("whole", F.floor("passes"))
         .withColumn("rest", (F.col("passes") - F.col("whole")) * F.col("tokens")))
     part = plan.where("rest > 0").select(F.col("source").alias("_source"), "whole", "rest")
