@@ -38,7 +38,7 @@ def with_ordinal(df: DataFrame, order_cols: list, name: str,
                    F.lit(0)).alias("_off"))
     local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (ranged.join(F.broadcast(offsets), "_pid")
-                  .withColumn(name, (F.col("_off") + local).cast("int"))
+                  .withColumn(name, F.col("_off") + local)
                   .drop("_pid", "_pos", "_off"))
 
 

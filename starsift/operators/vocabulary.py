@@ -32,7 +32,7 @@ def fit_vocabulary(train_terms: DataFrame, with_ids: bool = True) -> DataFrame:
                                             F.sum("count").cast("long").alias("cf"))
     if not with_ids:
         return vocab
-    return with_ordinal(vocab, ["term"], "term_id").select("term", "term_id", "df", "cf")
+    return with_ordinal(vocab, ["term"], "term_id").select("term", F.col("term_id").cast("int"), "df", "cf")
 
 
 def top_vocabulary(vocab: DataFrame, k: int) -> DataFrame:

@@ -99,17 +99,16 @@ GROUP BY review_key, row_no, split, class, term
 """
 
 
-ROWS_PER_FIT_TASK = 50_000
+FIT_PARTITIONS = 8
 
 
-def sized_for_fit(df: DataFrame, n_rows: int) -> DataFrame:
-    """Fewer, fuller partitions for an iterative model fit over ``n_rows`` rows.
+def dealt_for_fit(df: DataFrame) -> DataFrame:
+    """Training rows dealt out by key and sorted, for a model fit.
 
-    Iterative fits (L-BFGS, tree levels) run one Spark job per step, and for small
-    inputs the per-task cost of every step dominates.  Inputs are narrowed (without a
-    shuffle) to about ``ROWS_PER_FIT_TASK`` rows per partition; large inputs keep their
-    partitioning.
+    MLlib draws its samples per partition, so the same rows in the same places give the
+    same model however ``df`` was partitioned.  The number of partitions is the session's
+    ``spark.starsift.fitPartitions`` (``FIT_PARTITIONS`` if unset); set it to the cores that
+    a fit should use.  It never depends on the data.
     """
-    import math
-    target = max(1, math.ceil(n_rows / ROWS_PER_FIT_TASK))
-    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+    n = int(df.sparkSession.conf.get("spark.starsift.fitPartitions", str(FIT_PARTITIONS)))
+    return df.repartition(n, *IDS).sortWithinPartitions(*IDS)

@@ -23,9 +23,9 @@ from starsift.operators.persistence import NaiveBayesTextModel, complete_version
 from starsift.operators.vectors import append_verified, probabilities, vectorizer
 from starsift.operators.vocabulary import (fit_vocabulary as fit_vocab, tfidf_weights,
                                            top_vocabulary as top_vocab, with_idf)
-from starsift.plans.common import IDS, Corpus, prepared, sized_for_fit, tokenised_corpus
+from starsift.plans.common import IDS, Corpus, dealt_for_fit, prepared, tokenised_corpus
 from starsift.plans.sampling import balanced
-from starsift.session import checkpoint_dir, output_dir
+from starsift.session import output_dir
 
 OUT = IDS + ["label", "prediction"] + PROB_COLS
 
@@ -72,7 +72,7 @@ def logistic_regression(spark: SparkSession, data_dir: str, C: float = 1.0) -> D
     data = featurize(tokenised_corpus(prepared(spark, data_dir)))
     train = data.where(F.col("split") == "train")
     n = train.count()
-    model = logistic_model(n, C).fit(sized_for_fit(train, n))
+    model = logistic_model(n, C).fit(dealt_for_fit(train))
     return _scored(model.transform(data.where(F.col("split") == "test")))
 
 
@@ -90,7 +90,7 @@ def svm_linear(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
     data = featurize(tokenised_corpus(prepared(spark, data_dir)))
     train = data.where(F.col("split") == "train")
     n = train.count()
-    model = linear_svm(n, C).fit(sized_for_fit(train, n))
+    model = linear_svm(n, C).fit(dealt_for_fit(train))
     return _scored(model.transform(data.where(F.col("split") == "test")), with_probs=False)
 
 
@@ -111,7 +111,7 @@ def random_forest(spark: SparkSession, data_dir: str, trees: int = 10,
     train = data.where(F.col("split") == "train")
     rf = RandomForestClassifier(labelCol="class", numTrees=trees, maxDepth=depth or 30,
                                 featureSubsetStrategy="sqrt", seed=42, minInstancesPerNode=1)
-    model = rf.fit(sized_for_fit(train, train.count()))
+    model = rf.fit(dealt_for_fit(train))
     return _scored(model.transform(data.where(F.col("split") == "test")))
 
 
@@ -134,7 +134,7 @@ def boosted_trees(spark: SparkSession, data_dir: str, rounds: int = 100, rate: f
     if weighted:
         train = balanced(train)
     model = boosted_model(rounds, rate, depth, "weight" if weighted else None).fit(
-        sized_for_fit(train, train.count()))
+        dealt_for_fit(train))
     out = margins_to_probs(model.transform(data.where(F.col("split") == "test")), scale=2.0)
     return out.withColumn("label", F.col("class")).withColumn(
         "prediction", F.col("prediction").cast("int")).select(*OUT)
@@ -185,15 +185,6 @@ def densify_features(spark: SparkSession, data_dir: str, k: int = 2000) -> DataF
     return data.select(*IDS, vector_to_array(F.col("features")).alias("values"))
 
 
-def default_model_path(spark: SparkSession, name: str) -> str:
-    """A stable model folder beside the session's checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    import os
-    return f"{os.path.dirname(base.rstrip('/'))}/starsift-models/{name}"
-
-
 def fit_text_nb(corpus: Corpus, alpha: float = 1.0) -> NaiveBayesTextModel:
     """Multinomial NB over training counts, kept as a saveable text model."""
     counts = nb.class_counts(corpus.split_docs("train"))
@@ -249,11 +240,8 @@ def score_reviews_with_saved_model(spark: SparkSession, data_dir: str, model_dir
                                    out_dir: str | None = None) -> DataFrame:
     """Score every prepared review with the saved model; the scores table is written."""
     corpus = tokenised_corpus(prepared(spark, data_dir))
-    # The default model folder is keyed by the input folder, so a model trained on other
-    # data is never picked up.
-    import hashlib
-    data_key = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    path = model_dir or default_model_path(spark, f"nb_multinomial_text-{data_key}")
+    # Without a model folder a new model is saved and used, so an old one never scores new data.
+    path = model_dir or output_dir(spark, "nb_multinomial_text")
     model, _ = load_or_fit(spark, corpus, path)
     docs = corpus.docs.select(*IDS, "split", "text", F.col("class").alias("label"))
     scored = model.transform(docs, IDS).select("review_key", "split", "label", "prediction", *PROB_COLS)

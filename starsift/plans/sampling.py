@@ -53,8 +53,9 @@ def stratified_split(pr: DataFrame, train: float = 0.7, validation: float = 0.15
     sizes = ranked.groupBy("class").agg(F.count(F.lit(1)).alias("_n"))
     # One row per class label.
     ranked = ranked.join(F.broadcast(sizes), "class")
-    n_train = F.floor(F.col("_n") * train)
-    n_val = F.floor(F.col("_n") * validation)
+    # Whole numbers: 0.7 * 90 is a little less than 63 in floating point.
+    n_train = F.floor(F.col("_n") * round(train * 10_000) / 10_000)
+    n_val = F.floor(F.col("_n") * round(validation * 10_000) / 10_000)
     split = (F.when(F.col("_rank") < n_train, F.lit("train"))
              .when(F.col("_rank") < n_train + n_val, F.lit("validation"))
              .otherwise(F.lit("test")))

@@ -34,6 +34,7 @@ LANDED_SCHEMA = T.StructType([
 ])
 
 TABLES = ("reviews", "quarantine")
+LOADED_KEYS = "src_file string, line_no long, batch_id long"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -48,20 +49,24 @@ class KeyedUpsert:
     def __init__(self, target_dir: str):
         self.target_dir = target_dir.rstrip("/")
 
-    def _earlier(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    def _earlier(self, spark: SparkSession, table: str, batch_id: int, files: DataFrame) -> DataFrame | None:
+        """Keys that earlier batches loaded from ``files``, the only ones that can repeat."""
         path = f"{self.target_dir}/{table}"
         if not _exists(spark, path):
             return None
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id).select(*KEY)
+        # A declared schema: a first write that was stopped leaves a folder without data files.
+        loaded = spark.read.schema(LOADED_KEYS).parquet(path).where(F.col("batch_id") < batch_id)
+        return loaded.join(files, "src_file", "left_semi").select(*KEY)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_dump(batch).persist(StorageLevel.MEMORY_AND_DISK)
         outputs = {"reviews": good_reviews(parsed), "quarantine": quarantine(parsed)}
+        files = batch.select("src_file").distinct()
         for table in TABLES:
             rows = outputs[table]
             for name in TABLES:
-                earlier = self._earlier(spark, name, batch_id)
+                earlier = self._earlier(spark, name, batch_id, files)
                 if earlier is not None:
                     rows = rows.join(earlier, KEY, "left_anti")
             rows.write.mode("overwrite").parquet(f"{self.target_dir}/{table}/batch_id={batch_id}")

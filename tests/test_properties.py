@@ -35,8 +35,8 @@ def test_stratified_split_keeps_class_shares(spark, sf_dir):
         per.setdefault(r["class"], {})[r["split"]] = r["count"]
     for c, d in per.items():
         n = sum(d.values())
-        assert d.get("train", 0) == math.floor(0.7 * n)
-        assert d.get("validation", 0) == math.floor(0.15 * n)
+        assert d.get("train", 0) == 7 * n // 10
+        assert d.get("validation", 0) == 15 * n // 100
 
 
 def test_tfidf_rows_have_unit_norm(spark, sf_dir):
