@@ -11,6 +11,15 @@ from pyspark.sql import types as T
 from starsift.session import ship_package
 
 
+def _values(array: pa.Array) -> list:
+    """The values of a column; lists of whole numbers come as NumPy arrays, which is much faster."""
+    if not pa.types.is_list(array.type) or not pa.types.is_integer(array.type.value_type):
+        return array.to_pylist()
+    numbers = array.values.to_numpy(zero_copy_only=False)
+    ends = array.offsets.to_numpy()
+    return [numbers[a:b] if there else None for a, b, there in zip(ends, ends[1:], array.is_valid().to_pylist())]
+
+
 def replace_column(df: DataFrame, column: str, fields: list[T.StructField],
                    convert: Callable[[list], list[pa.Array]], rows: int = 256) -> DataFrame:
     """``df`` with ``fields`` in place of ``column``.
@@ -26,7 +35,7 @@ def replace_column(df: DataFrame, column: str, fields: list[T.StructField],
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 part = batch.slice(start, rows)
-                made = convert(part.column(len(kept)).to_pylist())
+                made = convert(_values(part.column(len(kept))))
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], *made], [*kept, *names])
 
     return df.select(*kept, column).mapInArrow(run, T.StructType([*(df.schema[c] for c in kept), *fields]))

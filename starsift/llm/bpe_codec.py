@@ -158,16 +158,16 @@ def encode_texts(df: DataFrame, path: str, text_col: str = "text", ids_col: str
         ends = np.cumsum([0, *map(len, ids)])
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))]
 
-    return replace_column(df, text_col, [T.StructField(ids_col, T.ArrayType(T.IntegerType()))], convert, rows=1024)
+    return replace_column(df, text_col, [T.StructField(ids_col, T.ArrayType(T.IntegerType()))], convert, rows=512)
 
 
 def decode_ids(df: DataFrame, path: str, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
     """``df`` with the bytes that a column of token ids stands for in place of the ids."""
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(path))
 
-    def convert(ids: list[list[int] | None]) -> list[pa.Array]:
+    def convert(ids: list[np.ndarray | None]) -> list[pa.Array]:
         codec = _codec(path, ranks)
-        return [pa.array([codec.decode(x or ()) for x in ids], pa.binary())]
+        return [pa.array([b"" if x is None else codec.decode(x.tolist()) for x in ids], pa.binary())]
 
     return replace_column(df, ids_col, [T.StructField(bytes_col, T.BinaryType())], convert)
 
