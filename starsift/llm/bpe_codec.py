@@ -14,7 +14,7 @@ never produced: their spelling is ordinary text.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,11 @@ class Codec:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        ordered = [self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)]
+        self.sizes = np.array([len(t) for t in ordered])
+        self.lengths = self.sizes.tolist()  # for single look-ups
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.letters = np.frombuffer(b"".join(ordered), np.uint8)
         self.endings = {token[k:] for token in ranks for k in range(len(token))}
         self.follows = Remembered(self._may_follow)
         self.words = WordMemory(self._encode_pieces, b"".join)
@@ -75,10 +80,10 @@ class Codec:
 
     def extend(self, last: list[int], data: bytes, stop: int | None = None) -> None:
         """Grow the table ``last`` for prefixes of ``data``, up to ``stop`` bytes."""
-        rank_of, follows, endings = self.ranks.get, self.follows, self.endings
+        rank_of, follows, endings, sizes = self.ranks.get, self.follows, self.endings, self.lengths
         for end in range(len(last) + 1, (len(data) if stop is None else stop) + 1):
             # Often the new byte just lengthens the last token.
-            start = end - 1 - len(self.tokens[last[-1]]) if last else 0
+            start = end - 1 - sizes[last[-1]] if last else 0
             token = rank_of(data[start:end])
             if token is not None and follows[last[start - 1] if start else -1, token]:
                 last.append(token)
@@ -136,8 +141,14 @@ class Codec:
     def encode(self, text: str | None) -> list[int]:
         return self.encode_all([text])[0].tolist()
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: Sequence[int]) -> bytes:
+        if not len(ids):
+            return b""
+        ids = np.asarray(ids)
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        # Each byte's place in the table of all tokens.
+        return self.letters[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(ends[-1])].tobytes()
 
 
 _CODECS: dict[str, Codec] = {}  # of this Python worker, which runs many tasks
@@ -167,7 +178,7 @@ def decode_ids(df: DataFrame, path: str, ids_col: str = "ids", bytes_col: str =
 
     def convert(ids: list[np.ndarray | None]) -> list[pa.Array]:
         codec = _codec(path, ranks)
-        return [pa.array([b"" if x is None else codec.decode(x.tolist()) for x in ids], pa.binary())]
+        return [pa.array([b"" if x is None else codec.decode(x) for x in ids], pa.binary())]
 
     return replace_column(df, ids_col, [T.StructField(bytes_col, T.BinaryType())], convert)
 
