@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starsift.operators import roc
 from starsift.plans import scoring
 
 PROBS = ["p_negative", "p_neutral", "p_positive"]
@@ -76,3 +77,12 @@ def test_macro_curve(spark, sf_dir, runs):
         g = g.sort_values("grid_no")
         assert np.allclose(g.mean_tpr, mean, atol=1e-9)
         assert np.isclose(g.auc_macro_curve.iloc[0], np.trapezoid(mean, grid))
+
+
+def test_blocks_hold_like_numbers_of_scores_however_they_are_spread(spark):
+    # Nearly all scores lie next to 0, as those of naive Bayes do.
+    scored = spark.range(8000).selectExpr("0 AS run", "pow((id + 1) / 8000D, 40) AS score", "int(id % 2) AS is_pos")
+    blocks = roc.score_counts(scored, ["run"]).groupBy("_b").count().toPandas()
+    assert blocks["count"].sum() == 8000
+    assert blocks["count"].max() < 2500
+    assert roc.auc(roc.score_counts(scored, ["run"]), ["run"]).first().auc == pytest.approx(0.500125)
