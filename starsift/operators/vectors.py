@@ -1,6 +1,7 @@
 """MLlib feature vectors built from a fitted vocabulary.
 
-The vectoriser is an ordinary ``PipelineModel``: the same token expression as
+With a vocabulary of any size, vectors are put together from long tables of term weights
+(``as_vectors``).  A vectoriser that is to be saved with its model, or has a capped vocabulary, is an ordinary ``PipelineModel``: the same token expression as
 the long tables (a ``SQLTransformer``), ``CountVectorizerModel`` over the
 vocabulary in term_id order, and for TF-IDF an ``ElementwiseProduct`` with the
 IDF vector followed by an L2 ``Normalizer``.  Only the vocabulary (model-sized
@@ -11,13 +12,15 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, Normalizer,
-                                SQLTransformer, VectorAssembler)
+                                SQLTransformer)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starsift.functions.text import TOKEN_PATTERN
+from starsift.session import output_dir
 
 MAX_VOCABULARY = 5_000_000
 
@@ -54,11 +57,20 @@ def vectorizer(vocab: DataFrame, kind: str = "tfidf", text_col: str = "text",
     return PipelineModel(stages=stages)
 
 
-def append_verified(features_col: str = "features", out_col: str = "features_v") -> PipelineModel:
-    """Append the verified flag (null as 0) as the last feature."""
-    flag = SQLTransformer(statement="SELECT *, CAST(coalesce(verified, false) AS DOUBLE) AS _verified FROM __THIS__")
-    return PipelineModel(stages=[flag, VectorAssembler(inputCols=[features_col, "_verified"],
-                                                       outputCol=out_col)])
+def as_vectors(rows: DataFrame, size: int, out_col: str = "features") -> DataFrame:
+    """``rows`` with the arrays ``idx`` (ascending) and ``val`` turned into sparse vectors.
+
+    The table is written once in the form in which Parquet holds ML vectors and read back
+    with their type, so neither Python nor a vocabulary on the driver takes part.
+    """
+    spark = rows.sparkSession
+    parts = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(size).cast("int").alias("size"),
+                     F.col("idx").alias("indices"), F.col("val").alias("values"))
+    packed = rows.withColumn(out_col, parts).drop("idx", "val")
+    path = output_dir(spark, "vectors")
+    packed.write.parquet(path)
+    schema = T.StructType([T.StructField(out_col, VectorUDT()) if f.name == out_col else f for f in packed.schema])
+    return spark.read.schema(schema).parquet(path)
 
 
 def probabilities(df: DataFrame, prob_col: str = "probability", names=None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, OneVsRest,
                                        RandomForestClassifier)
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from starsift.operators import naive_bayes as nb
 from starsift.operators.neighbors import knn_predict
 from starsift.operators.ordinal import with_ordinal
 from starsift.operators.persistence import NaiveBayesTextModel, complete_versions
-from starsift.operators.vectors import append_verified, probabilities, vectorizer
+from starsift.operators.vectors import as_vectors, probabilities, vectorizer
 from starsift.operators.vocabulary import (fit_vocabulary as fit_vocab, tfidf_weights,
                                            top_vocabulary as top_vocab, with_idf)
 from starsift.plans.common import IDS, Corpus, dealt_for_fit, prepared, tokenised_corpus
@@ -41,9 +42,16 @@ def train_vocabulary(corpus: Corpus, k: int | None = None, split: str = "train")
 
 def featurize(corpus: Corpus, kind: str = "tfidf", k: int | None = None,
               split: str = "train") -> DataFrame:
-    """Prepared docs with a ``features`` vector from a vectoriser fitted on ``split``."""
-    vec = vectorizer(train_vocabulary(corpus, k, split), kind)
-    return vec.transform(corpus.docs).persist(StorageLevel.MEMORY_AND_DISK)
+    """Prepared docs with a ``features`` vector over the vocabulary of ``split``.
+
+    Without a cap ``k`` the vocabulary grows with the corpus, so it stays a table.
+    """
+    vocab = train_vocabulary(corpus, k, split)
+    if k is None:
+        data = as_vectors(sparse_docs(corpus, vocab, kind), vocab.count())
+    else:
+        data = vectorizer(vocab, kind).transform(corpus.docs)
+    return data.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _scored(model_out: DataFrame, with_probs: bool = True) -> DataFrame:
@@ -147,14 +155,26 @@ def sparse_rows(weights: DataFrame, vocab: DataFrame, id_cols: list[str]) -> Dat
     return rows.select(*id_cols, F.col("_e.term_id").alias("idx"), F.col("_e.weight").alias("val"))
 
 
+def sparse_docs(corpus: Corpus, vocab: DataFrame, kind: str = "tfidf") -> DataFrame:
+    """Prepared docs with their term ids (``idx``) and weights or counts (``val``)."""
+    if kind == "tfidf":
+        weights = tfidf_weights(corpus.terms, vocab, IDS)
+    else:
+        weights = corpus.terms.withColumn("weight", F.col("count").cast("double"))
+    return with_arrays(corpus.docs, sparse_rows(weights, vocab, IDS))
+
+
+def with_arrays(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` with ``idx`` and ``val`` of ``rows``, empty for documents without a term."""
+    return docs.join(rows, IDS, "left").select(
+        *docs.columns, F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
+        F.coalesce("val", F.array().cast("array<double>")).alias("val"))
+
+
 def knn_scores(docs: DataFrame, weights: DataFrame, vocab: DataFrame, k: int,
                train_split: str = "train", test_splits=("test",)) -> DataFrame:
     """k-NN predictions for test rows: review_key, row_no, label, prediction, votes."""
-    rows = sparse_rows(weights, vocab, IDS)
-    full = docs.select(*IDS, "split", "class", "h", "text").join(rows, IDS, "left").select(
-        *IDS, "split", "class", "h", "text",
-        F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
-        F.coalesce("val", F.array().cast("array<double>")).alias("val"))
+    full = with_arrays(docs.select(*IDS, "split", "class", "h", "text"), sparse_rows(weights, vocab, IDS))
     train = with_ordinal(full.where(F.col("split") == train_split), ["h", "text", "row_no"], "tid")
     test = with_ordinal(full.where(F.col("split").isin(*test_splits)), IDS, "qid")
     pred = knn_predict(test.select(F.col("qid").cast("long"), "idx", "val"),
@@ -171,12 +191,15 @@ def knn_classify(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def append_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TF-IDF vectors with the verified flag appended as feature V."""
-    data = featurize(tokenised_corpus(prepared(spark, data_dir)))
-    out = append_verified().transform(data)
-    arr = vector_to_array(F.col("features_v"))
-    return out.select(*IDS, F.size(arr).cast("int").alias("size"),
-                      F.element_at(arr, -1).alias("verified_value"))
+    """TF-IDF vectors with the verified flag (null as 0) appended as feature V."""
+    corpus = tokenised_corpus(prepared(spark, data_dir))
+    vocab = train_vocabulary(corpus)
+    v = vocab.count()
+    flag = F.coalesce("verified", F.lit(False)).cast("double")
+    rows = (sparse_docs(corpus, vocab).withColumn("idx", F.array_append("idx", F.lit(v)))
+            .withColumn("val", F.array_append("val", flag)))
+    last = VectorSlicer(inputCol="features", outputCol="last", indices=[v]).transform(as_vectors(rows, v + 1))
+    return last.select(*IDS, F.lit(v + 1).alias("size"), vector_to_array("last")[0].alias("verified_value"))
 
 
 def densify_features(spark: SparkSession, data_dir: str, k: int = 2000) -> DataFrame:
