@@ -93,10 +93,17 @@ def test_gaussian_nb(spark, small_dir, data):
         m, v = rows.mean(axis=0), rows.var(axis=0) + eps
         scores[:, c] = np.log(n_c[c] / n_c.sum()) - 0.5 * (np.log(2 * np.pi * v) + (t[te] - m) ** 2 / v).sum(axis=1)
     got = naive_bayes.nb_gaussian(spark, small_dir).toPandas()
-    want_pred = scores.argmax(axis=1)
-    m = docs.loc[te, KEY].assign(prediction=want_pred).merge(got, on=KEY, suffixes=("", "_got"))
-    assert len(m) == te.sum()
-    assert (m.prediction == m.prediction_got).mean() > 0.99
+    # Scores reach billions, so classes closer than rounding errors can't be told apart.
+    ordered = np.sort(scores, axis=1)
+    clear = ordered[:, 2] - ordered[:, 1] > 1e-6 * np.abs(ordered).max(axis=1)
+    shares = np.exp(scores - ordered[:, 2:])
+    shares /= shares.sum(axis=1, keepdims=True)
+    want = docs.loc[te, KEY].assign(want=scores.argmax(axis=1), clear=clear, n=shares[:, 0], z=shares[:, 1], p=shares[:, 2])
+    m = want.merge(got, on=KEY)
+    assert len(m) == te.sum() and m.clear.mean() > 0.95
+    m = m[m.clear]
+    assert (m.want == m.prediction).all()
+    assert np.allclose(m[["n", "z", "p"]], m[["p_negative", "p_neutral", "p_positive"]], atol=1e-4)
 
 
 def test_exact_knn(spark, small_dir, data):
