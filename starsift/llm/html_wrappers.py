@@ -6,7 +6,8 @@ both have is merged, and what only one has becomes optional.  The result is a wr
 regular expression without alternatives that all pages of the host match.
 
 The wrapper's slots are judged over all pages of the host.  Menus, headers, footers,
-sidebars, notices, adverts, forms and comments are known by their tags and names.  If a host
+sidebars, notices, adverts, forms and comments are known by their tags and names; but names
+don't count against a container that holds most of a page's unlinked text.  If a host
 marks its articles, only those count.  If not, slots whose text never varies belong to the
 template, and slots made mostly of links are menus.
 
@@ -21,8 +22,10 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from difflib import SequenceMatcher
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -42,6 +45,7 @@ BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd"
                        "hr", "figcaption", "caption", "summary", "address", "head", "title"}
 UNREAD = {"title", "script", "style", "noscript", "template", "svg", "head", "textarea", "select", "button", "iframe"}
 BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "dialog"}
+NEVER_BOILERPLATE = {"body", "article", "main"}  # whatever their names say
 BOILERPLATE_NAMES = re.compile(
     r"(^|[^a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|footer|side-?bar|cookies?"
     r"|consent|notice|popup|modal|newsletter|subscribe|comments?|replies|disqus|share|social|related|login|search)"
@@ -159,14 +163,33 @@ def slots(wrapper: list[Tree], above: str = "") -> set[str]:
     return out
 
 
-def _is_boilerplate(path: str) -> bool:
-    return any(name.split(".")[0] in BOILERPLATE_TAGS or BOILERPLATE_NAMES.search(name.partition(".")[2])
-               for name in path.split("/"))
+def main_blocks(blocks: list[tuple[str, str, int]]) -> list[tuple[str, str, int]]:
+    """The blocks of a page outside its menus, headers, notices and the like."""
+    unlinked: Counter = Counter()
+    for path, text, linked in blocks:
+        unlinked[path] += max(len(text) - linked, 0)
+    held: Counter = Counter()
+    for path, chars in unlinked.items():
+        for above in accumulate(path.split("/"), "{}/{}".format):
+            held[above] += chars
+    most = sum(unlinked.values()) / 2
+
+    def is_boilerplate(path: str) -> bool:
+        for above in accumulate(path.split("/"), "{}/{}".format):
+            tag, _, names = above.rpartition("/")[2].partition(".")
+            if tag in BOILERPLATE_TAGS:
+                return True
+            if tag not in NEVER_BOILERPLATE and held[above] <= most and BOILERPLATE_NAMES.search(names):
+                return True
+        return False
+
+    kept = {path for path in unlinked if not is_boilerplate(path)}
+    return [block for block in blocks if block[0] in kept]
 
 
 def content_slots(wrapper: str, seen: pd.DataFrame) -> list[str]:
-    """The slots that hold main text; ``seen`` has what all pages of the host have in each slot."""
-    found = {p for p in slots(json.loads(wrapper)) if not _is_boilerplate(p)}
+    """The slots that hold main text; ``seen`` has the main blocks of all pages of the host, by slot."""
+    found = slots(json.loads(wrapper)) & set(seen["path"])
     marked = {p for p in found if re.search(r"(^|/)(article|main)(\.|/|$)", p)}
     if marked:
         return sorted(marked)
@@ -190,7 +213,7 @@ def _describe(pages: list[str | None]) -> list[pa.Array]:
     shapes, seen = [], []
     for html in pages:
         blocks, held = read_blocks(html), {}
-        for path, text, linked in blocks:
+        for path, text, linked in main_blocks(blocks):
             slot = held.setdefault(path, [0, 0, xxhash.xxh64()])
             slot[0] += len(text)
             slot[1] += linked
@@ -225,8 +248,8 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
 def extract_text(pages: DataFrame, wrappers: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with the column ``text`` in place of the html."""
     def convert(found: list[dict]) -> list[pa.Array]:
-        return [pa.array(["\n".join(text for path, text, _ in read_blocks(x["html"]) if path in x["content"])
-                          for x in found], pa.string())]
+        return [pa.array(["\n".join(text for path, text, _ in main_blocks(read_blocks(x["html"]))
+                                    if path in x["content"]) for x in found], pa.string())]
 
     joined = pages.withColumn("_host", host_of(F.col(url_col))).join(
         wrappers.select(F.col("host").alias("_host"), F.col("content").alias("_content")), "_host", "left")

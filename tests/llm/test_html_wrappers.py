@@ -35,6 +35,19 @@ def test_hosts_without_marked_articles(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Story {i}\ngoes on {i * i}" for i in range(5)}
 
 
+def texts(spark, pages, host="d.example"):
+    rows = [(i, f"http://{host}/{i}", html) for i, html in enumerate(pages)]
+    got = hw.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got)]
+
+
+def test_names_of_outer_containers_do_not_hide_a_page(spark):
+    story = lambda i: f"Story {i} is long enough to be most of what the page says."
+    html = lambda i: (f'<body class="single has-sidebar"><div id="page" class="header-fixed"><article class="no-comments">'
+                      f"<p>{story(i)}</p><div class=share>Tell {i} friends</div></article></div></body>")
+    assert texts(spark, map(html, range(4))) == [story(i) for i in range(4)]
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     one = json.dumps(hw.shape(["body/nav", "body/article", "body/article", "body/footer"]))
     two = json.dumps(hw.shape(["body/article", "body/div.c", "body/div.c", "body/footer"]))
