@@ -7,9 +7,9 @@ regular expression without alternatives that all pages of the host match.
 
 The wrapper's slots are judged over all pages of the host.  Menus, headers, footers,
 sidebars, notices, adverts, forms and comments are known by their tags and names; but names
-don't count against a container that holds most of a page's unlinked text.  If a host
-marks its articles, only those count.  If not, slots whose text never varies belong to the
-template, and slots made mostly of links are menus.
+don't count against a container that holds most of a page's unlinked text.  If a page
+marks its articles, only those count.  On other pages, slots whose text never varies belong to
+the template, and slots made mostly of links are menus.
 
 Distinct trees, not pages, are what a host's wrapper is made from, and they are first merged
 in up to ``SHARES`` parallel parts; so a host with very many pages needs no large task.
@@ -50,6 +50,7 @@ BOILERPLATE_NAMES = re.compile(
     r"(^|[^a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|footer|side-?bar|cookies?"
     r"|consent|notice|popup|modal|newsletter|subscribe|comments?|replies|disqus|share|social|related|login|search)"
     r"($|[^a-z])", re.I)
+ARTICLE = re.compile(r"(^|/)(article|main)(\.|/|$)")
 DEEPEST = 60  # containers inside each other; deeper ones count as part of the last
 SHARES = 32
 
@@ -164,7 +165,7 @@ def slots(wrapper: list[Tree], above: str = "") -> set[str]:
 
 
 def main_blocks(blocks: list[tuple[str, str, int]]) -> list[tuple[str, str, int]]:
-    """The blocks of a page outside its menus, headers, notices and the like."""
+    """The blocks of a page outside its menus, headers and the like; of its articles only, if it marks any."""
     unlinked: Counter = Counter()
     for path, text, linked in blocks:
         unlinked[path] += max(len(text) - linked, 0)
@@ -184,18 +185,17 @@ def main_blocks(blocks: list[tuple[str, str, int]]) -> list[tuple[str, str, int]
         return False
 
     kept = {path for path in unlinked if not is_boilerplate(path)}
+    kept = {path for path in kept if ARTICLE.search(path)} or kept
     return [block for block in blocks if block[0] in kept]
 
 
 def content_slots(wrapper: str, seen: pd.DataFrame) -> list[str]:
     """The slots that hold main text; ``seen`` has the main blocks of all pages of the host, by slot."""
-    found = slots(json.loads(wrapper)) & set(seen["path"])
-    marked = {p for p in found if re.search(r"(^|/)(article|main)(\.|/|$)", p)}
-    if marked:
-        return sorted(marked)
-    seen = seen[seen["path"].isin(found)]
-    varied = seen[(seen["lowest"] != seen["highest"]) & (2 * seen["linked"] < seen["chars"])]
-    return sorted(varied["path"] if len(varied) else seen["path"])
+    seen = seen[seen["path"].isin(slots(json.loads(wrapper)))]
+    marked = seen["path"].map(lambda p: bool(ARTICLE.search(p))).astype(bool)
+    others = seen[~marked]
+    varied = others[(others["lowest"] != others["highest"]) & (2 * others["linked"] < others["chars"])]
+    return sorted([*seen["path"][marked], *(varied if len(varied) else others)["path"]])
 
 
 def host_of(url: Column) -> Column:

@@ -23,7 +23,7 @@ def test_main_text(spark):
     got = hw.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     texts = sorted((r.page_id, r.text) for r in got)
     assert texts == [(1, "T & U\nOne"), (1, "T & U\nOne two three!\n<b>"), (2, "Second\n" + "x" * 300_000), (3, ""),
-                     (4, ""), (5, ""), (6, "broken <a href='x")]
+                     (4, ""), (5, "no tags at all"), (6, "broken <a href='x")]
     assert all(r.n_chars == len(r.text) for r in got)
 
 
@@ -48,6 +48,13 @@ def test_names_of_outer_containers_do_not_hide_a_page(spark):
     assert texts(spark, map(html, range(4))) == [story(i) for i in range(4)]
 
 
+def test_pages_without_marked_articles_beside_marked_ones(spark):
+    pages = [f"<body><article><p>Marked {i}</p></article></body>" for i in range(3)]
+    pages += [f"<body><div class=old><p>Plain {i}</p></div></body>" for i in range(3)]
+    want = [f"Marked {i}" for i in range(3)] + [f"Plain {i}" for i in range(3)]
+    assert texts(spark, pages) == texts(spark, pages, host="") == want
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     one = json.dumps(hw.shape(["body/nav", "body/article", "body/article", "body/footer"]))
     two = json.dumps(hw.shape(["body/article", "body/div.c", "body/div.c", "body/footer"]))
