@@ -8,8 +8,8 @@ regular expression without alternatives that all pages of the host match.
 The wrapper's slots are judged over all pages of the host.  Menus, headers, footers,
 sidebars, notices, adverts, forms and comments are known by their tags and names; but names
 don't count against a container that holds most of a page's unlinked text.  If a page
-marks its articles, only those count.  On other pages, slots whose text never varies belong to
-the template, and slots made mostly of links are menus.
+marks its articles, only those count.  On other pages, slots with one and the same text on
+several pages belong to the template, and slots made mostly of links are menus.
 
 Distinct trees, not pages, are what a host's wrapper is made from, and they are first merged
 in up to ``SHARES`` parallel parts; so a host with very many pages needs no large task.
@@ -56,11 +56,32 @@ SHARES = 32
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)",
                     re.S)
-_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAME = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+
+# Ids made of other words may be those of a single page.
+LAYOUT_WORDS = {"article", "body", "bottom", "center", "col", "column", "container", "content", "entry", "inner", "layout",
+                "left", "main", "middle", "outer", "page", "post", "posts", "primary", "right", "secondary", "section",
+                "site", "story", "text", "top", "widget", "wrap", "wrapper"}
+TOPIC = re.compile(r"(tag|category|author|term|topic|series)-.")  # classes that say what a page is about
+SEVERAL = 3  # pages with the same text; two may be copies of each other
 
 Tree = list  # [name, repeated, optional, children]; text slots are named "#"
 
 
+def container_name(tag: str, attributes: str) -> str:
+    """The tag with its classes, id and role, without what differs from page to page."""
+    names = []
+    for kind, *values in _NAME.findall(attributes):
+        for name in "".join(values).lower().split():
+            name = re.sub(r"[_-]*\d[\d_-]*", "-", name).strip("-_")
+            words = re.findall(r"[^\W_]+", name)
+            if kind.lower() == "id" and not all(w in LAYOUT_WORDS or BOILERPLATE_NAMES.search(w) for w in words):
+                continue
+            if name and not TOPIC.match(name):
+                names.append(name)
+    return ".".join([tag, *dict.fromkeys(names)]).replace("/", "_")
+
+
 def read_blocks(html: str | None) -> list[tuple[str, str, int]]:
     """The text blocks of a page in order: path of containers, text, characters in links."""
     html, at, out = html or "", 0, []
@@ -100,8 +121,7 @@ def read_blocks(html: str | None) -> list[tuple[str, str, int]]:
         end_block()
         if tag in CONTAINERS:
             if not closing:
-                names = " ".join(filter(None, (x for m in _NAME.findall(attributes) for x in m))).lower().split()
-                path.append(".".join([tag, *names]).replace("/", "_"))
+                path.append(container_name(tag, attributes))
             else:
                 for i in range(len(path) - 1, -1, -1):
                     if path[i].split(".")[0] == tag:
@@ -194,7 +214,8 @@ def content_slots(wrapper: str, seen: pd.DataFrame) -> list[str]:
     seen = seen[seen["path"].isin(slots(json.loads(wrapper)))]
     marked = seen["path"].map(lambda p: bool(ARTICLE.search(p))).astype(bool)
     others = seen[~marked]
-    varied = others[(others["lowest"] != others["highest"]) & (2 * others["linked"] < others["chars"])]
+    template = (others["lowest"] == others["highest"]) & (others["pages"] >= SEVERAL)
+    varied = others[~template & (2 * others["linked"] < others["chars"])]
     return sorted([*seen["path"][marked], *(varied if len(varied) else others)["path"]])
 
 
@@ -234,7 +255,7 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
              .applyInPandas(lambda key, x: pd.DataFrame({"host": [key[0]], "shape": [merge_shapes(list(x["shape"]))]}),
                             "host string, shape string"))
     seen = (described.select("host", F.explode("seen").alias("s")).groupBy("host", "s.path")
-            .agg(F.sum("s.chars").alias("chars"), F.sum("s.linked").alias("linked"),
+            .agg(F.count("*").alias("pages"), F.sum("s.chars").alias("chars"), F.sum("s.linked").alias("linked"),
                  F.min("s.text").alias("lowest"), F.max("s.text").alias("highest")))
 
     def wrap(key: tuple, shapes: pd.DataFrame, slots_seen: pd.DataFrame) -> pd.DataFrame:

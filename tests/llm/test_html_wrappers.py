@@ -55,6 +55,15 @@ def test_pages_without_marked_articles_beside_marked_ones(spark):
     assert texts(spark, pages) == texts(spark, pages, host="") == want
 
 
+def test_ids_of_single_pages(spark):
+    html = lambda i: (f"<body><div class=date>Day {i}</div><div id='post-{i}' class='post-{i} post tag-t{'x' * i}'>"
+                      f"<section id='{'abcde'[i]}-history'>Story {i}</section></div></body>")
+    assert texts(spark, map(html, range(5))) == [f"Day {i}\nStory {i}" for i in range(5)]
+    assert len({str(hw.shape([p for p, _, _ in hw.read_blocks(html(i))])) for i in range(5)}) == 1
+    once = [f"<body><div class=date>Day {i}</div><div class={'abcde'[i]}>Story {i}</div></body>" for i in range(5)]
+    assert texts(spark, once) == [f"Day {i}\nStory {i}" for i in range(5)]
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     one = json.dumps(hw.shape(["body/nav", "body/article", "body/article", "body/footer"]))
     two = json.dumps(hw.shape(["body/article", "body/div.c", "body/div.c", "body/footer"]))
