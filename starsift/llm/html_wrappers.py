@@ -10,6 +10,8 @@ sidebars, notices, adverts, forms and comments are known by their tags and names
 don't count against a container that holds most of a page's unlinked text.  If a page
 marks its articles, only those count.  On other pages, slots with one and the same text on
 several pages belong to the template, and slots made mostly of links are menus.
+Inside the slots that remain, a block is fixed text if most of the host's different pages with
+that slot have it, and it is left out of pages that have at least as much text of their own.
 
 Distinct trees, not pages, are what a host's wrapper is made from, and they are first merged
 in up to ``SHARES`` parallel parts; so a host with very many pages needs no large task.
@@ -227,7 +229,12 @@ def host_of(url: Column) -> Column:
 PAGE = [T.StructField("shape", T.StringType()),
         T.StructField("seen", T.ArrayType(T.StructType([
             T.StructField("path", T.StringType()), T.StructField("chars", T.LongType()),
-            T.StructField("linked", T.LongType()), T.StructField("text", T.LongType())])))]
+            T.StructField("linked", T.LongType()), T.StructField("text", T.LongType()),
+            T.StructField("blocks", T.ArrayType(T.LongType()))])))]
+
+
+def _digest(path: str, text: str) -> int:
+    return xxhash.xxh64_intdigest(f"{path}\n{text}".encode("utf-8", "replace")) >> 1
 
 
 def _describe(pages: list[str | None]) -> list[pa.Array]:
@@ -235,26 +242,30 @@ def _describe(pages: list[str | None]) -> list[pa.Array]:
     for html in pages:
         blocks, held = read_blocks(html), {}
         for path, text, linked in main_blocks(blocks):
-            slot = held.setdefault(path, [0, 0, xxhash.xxh64()])
+            slot = held.setdefault(path, [0, 0, xxhash.xxh64(), []])
             slot[0] += len(text)
             slot[1] += linked
             slot[2].update(text.encode("utf-8", "replace"))
+            slot[3].append(_digest(path, text))
         shapes.append(json.dumps(shape([p for p, _, _ in blocks])))
-        seen.append([{"path": p, "chars": c, "linked": n, "text": h.intdigest() >> 1} for p, (c, n, h) in held.items()])
+        seen.append([{"path": p, "chars": c, "linked": n, "text": h.intdigest() >> 1, "blocks": b}
+                     for p, (c, n, h, b) in held.items()])
     kind = pa.list_(pa.struct([("path", pa.string()), ("chars", pa.int64()), ("linked", pa.int64()),
-                               ("text", pa.int64())]))
+                               ("text", pa.int64()), ("blocks", pa.list_(pa.int64()))]))
     return [pa.array(shapes, pa.string()), pa.array(seen, kind)]
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host, wrapper, content`` from all pages: the wrapper, and the slots that hold main text."""
+    """``host, wrapper, content, fixed`` from all pages: the wrapper, the slots that hold main text, and fixed text in them."""
     read = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     described = stored(replace_column(read, "html", PAGE, _describe), "page-shapes")
     parts = (described.select("host", "shape").distinct()
              .groupBy("host", F.pmod(F.xxhash64("shape"), F.lit(SHARES)).alias("share"))
              .applyInPandas(lambda key, x: pd.DataFrame({"host": [key[0]], "shape": [merge_shapes(list(x["shape"]))]}),
                             "host string, shape string"))
-    seen = (described.select("host", F.explode("seen").alias("s")).groupBy("host", "s.path")
+    # Copies of a page count once, so that their text isn't taken for the host's.
+    held = described.select("host", "seen").distinct().select("host", F.explode("seen").alias("s"))
+    seen = (held.groupBy("host", "s.path")
             .agg(F.count("*").alias("pages"), F.sum("s.chars").alias("chars"), F.sum("s.linked").alias("linked"),
                  F.min("s.text").alias("lowest"), F.max("s.text").alias("highest")))
 
@@ -262,20 +273,35 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
         wrapper = merge_shapes(list(shapes["shape"]))
         return pd.DataFrame({"host": [key[0]], "wrapper": [wrapper], "content": [content_slots(wrapper, slots_seen)]})
 
-    return stored(parts.groupBy("host").cogroup(seen.groupBy("host"))
-                  .applyInPandas(wrap, "host string, wrapper string, content array<string>"), "page-wrappers")
+    wrappers = (parts.groupBy("host").cogroup(seen.groupBy("host"))
+                .applyInPandas(wrap, "host string, wrapper string, content array<string>"))
+    repeated = (held.select("host", "s.path", F.explode(F.array_distinct("s.blocks")).alias("block"))
+                .groupBy("host", "path", "block").agg(F.count("*").alias("times")).where(F.col("times") >= SEVERAL))
+    fixed = (repeated.join(seen.select("host", "path", "pages"), ["host", "path"]).where("2 * times > pages")
+             .groupBy("host").agg(F.collect_list("block").alias("fixed")))
+    return stored(wrappers.join(fixed, "host", "left"), "page-wrappers")
+
+
+def main_text(html: str | None, content: list[str], fixed: list[int]) -> str:
+    """The text in the slots ``content`` without ``fixed`` blocks, unless those are most of it."""
+    content, fixed = set(content), set(fixed)
+    found = [(path, text) for path, text, _ in main_blocks(read_blocks(html)) if path in content]
+    own = [text for path, text in found if _digest(path, text) not in fixed] if fixed else []
+    everything = [text for _, text in found]
+    return "\n".join(own if 2 * sum(map(len, own)) >= sum(map(len, everything)) and fixed else everything)
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with the column ``text`` in place of the html."""
     def convert(found: list[dict]) -> list[pa.Array]:
-        return [pa.array(["\n".join(text for path, text, _ in main_blocks(read_blocks(x["html"]))
-                                    if path in x["content"]) for x in found], pa.string())]
+        return [pa.array([main_text(x["html"], x["content"], x["fixed"]) for x in found], pa.string())]
 
     joined = pages.withColumn("_host", host_of(F.col(url_col))).join(
-        wrappers.select(F.col("host").alias("_host"), F.col("content").alias("_content")), "_host", "left")
+        wrappers.select(F.col("host").alias("_host"), F.col("content").alias("_content"),
+                        F.col("fixed").alias("_fixed")), "_host", "left")
     packed = joined.withColumn("_page", F.struct(F.col(html_col).alias("html"), F.coalesce(
-        "_content", F.array().cast("array<string>")).alias("content"))).drop("_host", "_content", html_col)
+        "_content", F.array().cast("array<string>")).alias("content"), F.coalesce(
+        "_fixed", F.array().cast("array<bigint>")).alias("fixed"))).drop("_host", "_content", "_fixed", html_col)
     return replace_column(packed, "_page", [T.StructField("text", T.StringType())], convert)
 
 

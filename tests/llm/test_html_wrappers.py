@@ -64,6 +64,13 @@ def test_ids_of_single_pages(spark):
     assert texts(spark, once) == [f"Day {i}\nStory {i}" for i in range(5)]
 
 
+def test_fixed_text_inside_articles(spark):
+    story = lambda i: f"Story {i} is longer than the line that the paper puts below each."
+    html = lambda i: f"<body><article><p>{story(i)}</p><p>Read us every day.</p></article></body>"
+    assert texts(spark, map(html, range(4))) == [story(i) for i in range(4)]
+    assert texts(spark, [html(1)] * 4) == [story(1) + "\nRead us every day."] * 4
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     one = json.dumps(hw.shape(["body/nav", "body/article", "body/article", "body/footer"]))
     two = json.dumps(hw.shape(["body/article", "body/div.c", "body/div.c", "body/footer"]))
