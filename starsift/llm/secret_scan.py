@@ -1,14 +1,15 @@
 """Secrets in texts: fixed patterns, and random strings told from ordinary identifiers.
 
 Three patterns find assigned passwords and tokens, cloud access keys, and long hexadecimal
-strings.  Two Markov models of characters then judge every other run of 16 or more key
-characters: one learned from what the patterns found, one from runs that are plain words.
-A run is reported if random strings explain it better than words by a log-likelihood ratio
-above ``EVIDENCE``, which outweighs a million words for each secret.
+strings.  Two models then judge every other run of 16 or more key characters.  One is that of
+random strings over any of the usual alphabets, such as base 64, 62, 32 and 16.  The other is a
+Markov model of characters, learned from ordinary identifiers and from runs that are plain words.
+A run is reported if random strings explain it better than names by a log-likelihood ratio
+above ``EVIDENCE``, which outweighs a million names for each secret.
 
 Positions count code points, and ends are exclusive.  Defined results: a null text counts as
 the empty one and has no spans.  Matches of one pattern don't overlap; those of different
-patterns may.  Runs never overlap a match.  Without samples of both sorts no run is reported.
+patterns may.  Runs never overlap a match.
 """
 
 from __future__ import annotations
@@ -37,6 +38,41 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 # Runs without a letter are numbers; with few different characters, fillers such as "-----".
 LEAST_DIFFERENT = 6
 EVIDENCE = math.log(1e6)
+# Characters that random strings are drawn from, each as likely as the others, and their number.
+RANDOM_ALPHABETS = {"0-9a-f": 16, "0-9A-F": 16, "a-z": 26, "A-Z": 26, "A-Z2-7": 32, "a-z2-7": 32, "a-z0-9": 36,
+                    "A-Z0-9": 36, "A-Za-z": 52, "A-Za-z0-9": 62, "A-Za-z0-9+/": 64, "A-Za-z0-9_-": 64}
+# Words that names of files, addresses and code are made of.
+WORDS = """
+access account action active address after agent all analysis and answer application archive argument array article
+assert asset async attribute author backup balance base before begin binary block board body book boolean border
+browser buffer build business button byte cache calendar call cancel category center change channel character check
+child class clean client close cloud cluster code collection color column command comment common company compile
+component config connection console constant container content context control convert cookie copy count country
+create current custom data database date debug decimal default delete department description design detail device
+dialog dictionary different directory disable discount display document domain download driver dynamic edit element
+email employee empty enable encoding end engine entry environment equal error event example exception execute exit
+expected explorer export expression extension external factory failure feature field file filter final find first flag
+float folder font for format forward frame from function gallery game general generate get global graph green group
+guide handler hash header health height help hidden history home host house icon identifier image implementation import
+index information initialize inner input insert instance integer interface internal invalid invoice is item iterator
+java job journal json keyboard kernel label language large last layout length letter level library light limit line link
+list listener load local location lock logger long machine mail manager map market master match maximum member memory
+menu message method middle minimum missing mobile mode model module monitor month mouse move multiple music name native
+network new news next node normal not notification number object observer of office offset online open operation option
+order origin output overview owner package page panel parameter parent parser partition path pattern payment people
+percent permission person phone photo picture pipeline platform player plugin point policy pool position post power
+prefix preview previous price primary print private process product profile program progress project property protocol
+provider proxy public query question queue quick quote random range rating raw read receive record redirect reference
+register relation release remote remove render replace report repository request require reset resource response
+result return review right role root route rule run sample save scale schedule schema science scope screen script scroll
+search section security select sender sequence series server service session set setting shadow share sheet shipping
+should signal simple single size small social socket software sort source space special split stack standard start state
+static statistics status step storage store stream string structure student style subject submit success suffix summary
+support switch symbol system tab table target task team template temporary test text theme thread time title to toggle
+tool top total traffic training transaction transfer transform travel tree trigger type unit universal unknown update
+upload url user utility valid value variable vector version video view virtual visible warning weather web week weight
+width window with without word work world wrapper write xml year zone
+"""
 # The weight of single characters in the models, in pairs.
 LEANING = 10
 
@@ -87,55 +123,78 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             .select(id_col, "base", _spans(F.col("_text"), RUN, 3).alias("runs")))
 
 
+def ordinary_identifiers() -> list[str]:
+    """Names as people write them: the words of ``WORDS``, joined in eight styles, some with numbers."""
+    words, out = WORDS.split(), []
+    for step in (1, 7, 31, 64):
+        for i, first in enumerate(words):
+            three = [first, words[(i + step) % len(words)], words[(i + 3 * step) % len(words)]]
+            capital = [w.capitalize() for w in three]
+            number = str(1990 + i * step % 40) if i % 2 else str(i * step % 100)
+            out += ["_".join(three), "-".join(three), "/".join(three), "".join(three), "".join(capital),
+                    three[0] + "".join(capital[1:]), "_".join(three).upper(), f"{three[0]}-{number}/{three[1]}_{number}"]
+    return out
+
+
+def _pairs(samples: list[str]) -> Counter:
+    return Counter((ALPHABET.index(a), ALPHABET.index(b)) for s in samples for a, b in zip(s, s[1:]))
+
+
+def _shares(counts: dict[tuple[int, int], int]) -> list[float]:
+    """How likely each character follows each other one."""
+    size = len(ALPHABET)
+    follower, first = Counter(), Counter()
+    for (a, b), n in counts.items():
+        first[a] += n
+        follower[b] += n
+    total = sum(follower.values()) + 0.5 * size
+    # Pairs seen rarely lean on how common their second character is.
+    return [(counts.get((a, b), 0) + LEANING * (follower[b] + 0.5) / total) / (first[a] + LEANING)
+            for a in range(size) for b in range(size)]
+
+
 @dataclass(frozen=True)
 class RandomStringModel:
-    """The log-likelihood ratio of every pair of neighbouring characters."""
+    """The log-likelihood of every pair of neighbouring characters in ordinary names."""
 
-    ratios: list[float]
+    ordinary: list[float]
 
     def ratio(self, run: Column) -> Column:
-        """How much better random strings explain a run than words do."""
+        """How much better random strings explain a run than ordinary names do."""
         size = len(ALPHABET)
-        table = F.split(F.lit(",".join(map(repr, self.ratios))), ",").cast("array<double>")
+        table = F.split(F.lit(",".join(map(repr, self.ordinary))), ",").cast("array<double>")
         codes = F.transform(F.split(run, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
-        return with_value(codes, lambda c: F.aggregate(
+        ordinary = with_value(codes, lambda c: F.aggregate(
             F.sequence(F.lit(1), F.size(c) - 1), F.lit(0.0),
             lambda total, i: total + F.get(table, F.get(c, i - 1) * size + F.get(c, i))))
+        # The smallest alphabet that has all characters explains a random string best.
+        letter = F.lit(math.log(len(ALPHABET)))
+        for characters, many in sorted(RANDOM_ALPHABETS.items(), key=lambda x: -x[1]):
+            letter = F.when(run.rlike(f"^[{characters}]+$"), math.log(many)).otherwise(letter)
+        return -(F.length(run) - 1) * letter - ordinary
 
 
-def fit_model(samples: DataFrame) -> RandomStringModel:
-    """Learn from rows ``sample, random``; only pairs of the alphabet reach the driver."""
+def fit_model(words: DataFrame) -> RandomStringModel:
+    """Learn from ``ordinary_identifiers`` and the column ``sample``; only pairs of the alphabet reach the driver."""
     codes = F.filter(F.transform(F.split("sample", ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1), lambda c: c >= 0)
-    coded = samples.select("random", codes.alias("c")).where("size(c) > 1")
-    pairs = coded.select("random", F.explode(F.arrays_zip(F.expr("slice(c, 1, size(c) - 1)").alias("a"),
-                                                          F.expr("slice(c, 2, size(c) - 1)").alias("b"))).alias("p"))
-    counts = {(r["random"], r["a"], r["b"]): r["count"]
-              for r in pairs.groupBy("random", "p.a", "p.b").count().collect()}
-    size = len(ALPHABET)
-    if len({random for random, _, _ in counts}) < 2:
-        return RandomStringModel([0.0] * size * size)
-    follower, first = Counter(), Counter()
-    for (k, a, b), n in counts.items():
-        first[k, a] += n
-        follower[k, b] += n
-
-    def share(k: bool, a: int, b: int) -> float:
-        # Pairs seen rarely lean on how common their second character is.
-        alone = (follower[k, b] + 0.5) / (sum(follower[k, c] for c in range(size)) + 0.5 * size)
-        return (counts.get((k, a, b), 0) + LEANING * alone) / (first[k, a] + LEANING)
-
-    return RandomStringModel([round(math.log(share(True, a, b) / share(False, a, b)), 4)
-                              for a in range(size) for b in range(size)])
+    coded = words.select(codes.alias("c")).where("size(c) > 1")
+    pairs = coded.select(F.explode(F.arrays_zip(F.expr("slice(c, 1, size(c) - 1)").alias("a"),
+                                                F.expr("slice(c, 2, size(c) - 1)").alias("b"))).alias("p"))
+    counts = {(r["a"], r["b"]): r["count"] for r in pairs.groupBy("p.a", "p.b").count().collect()}
+    known = _shares(_pairs(ordinary_identifiers()))
+    # Half and half, so that many plain words don't make separators and digits look unlikely.
+    size, first = len(ALPHABET), Counter()
+    for (a, _), n in counts.items():
+        first[a] += n
+    found = [(counts.get(divmod(i, size), 0) + LEANING * x) / (first[i // size] + LEANING) for i, x in enumerate(known)]
+    return RandomStringModel([round(math.log((x + y) / 2), 4) for x, y in zip(known, found)])
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, base, spans`` for every row; spans are ``start, kind, end, found``."""
     found = stored(find_spans(docs, id_col, text_col), "secret-spans")
-    value = lambda x: F.when(x["kind"] == 0, F.regexp_extract(x["found"], ASSIGN, 2)).otherwise(x["found"])
     words = F.transform(F.filter("runs", lambda x: x["found"].rlike(WORD)), lambda x: x["found"])
-    samples = (found.select(F.explode(F.transform("base", value)).alias("sample"), F.lit(True).alias("random"))
-               .union(found.select(F.explode(words), F.lit(False))))
-    model = fit_model(samples)
+    model = fit_model(found.select(F.explode(words).alias("sample")))
     is_random = lambda x: (x["found"].rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(x["found"], ""))) >= LEAST_DIFFERENT)
                            & (model.ratio(x["found"]) > EVIDENCE))
     return found.select(id_col, "base", F.array_sort(F.concat("base", F.filter("runs", is_random))).alias("spans"))

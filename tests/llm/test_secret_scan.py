@@ -54,6 +54,25 @@ def test_random_strings_are_told_from_words(spark):
     assert all(got[i].count(":") == 2 for i in range(300))
 
 
+def test_random_strings_are_found_where_patterns_match_only_hex(spark):
+    rng = random.Random(5)
+    upper, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    letters = upper + upper.lower()
+    drawn = {"base62": letters + digits, "base64": letters + digits + "+/", "base32": upper + "234567",
+             "letters": letters, "HEX": digits + "ABCDEF"}
+    rows = [(f"hex {i}", "see " + "".join(rng.choices("0123456789abcdef", k=40))) for i in range(100)]
+    rows += [(f"{name} {i}", "see " + "".join(rng.choices(characters, k=24)))
+             for name, characters in drawn.items() for i in range(40)]
+    names = ["getElementsByTagName", "max_connections_per_host", "docs/getting-started/install", "2024-01-15-release-notes",
+             "internationalization", "DEFAULT_BUFFER_SIZE", "static/images/header-logo"]
+    rows += [(f"name {i}", f"see {x}") for i, x in enumerate(names)]
+    got = secret_scan.list_secrets(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    found = dict.fromkeys([*drawn, "name"], 0)
+    for r in got:
+        found[r.doc_id.split()[0]] = found.get(r.doc_id.split()[0], 0) + ("random:4:" in r.spans)
+    assert found["name"] == 0 and min(found[name] for name in drawn) >= 39, found
+
+
 def test_empty_table_and_long_text(spark):
     schema = "doc_id long, text string"
     assert secret_scan.list_secrets(spark.createDataFrame([], schema)).count() == 0
