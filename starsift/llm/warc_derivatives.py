@@ -51,6 +51,8 @@ def _inflated(body: bytes, coding: str) -> bytes:
             while body:
                 out.append(reader.decompress(body, 1 << 20))
                 body = reader.unconsumed_tail
+                if reader.eof and bits == 31:  # a gzip payload may have several members
+                    body, reader = reader.unused_data, zlib.decompressobj(bits)
             return b"".join(out)
         except zlib.error:
             if out:

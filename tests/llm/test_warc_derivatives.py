@@ -67,3 +67,10 @@ def test_files_hold_whole_records(spark, tmp_path):
 
 def test_empty_table(spark):
     assert warc.derive_records(spark.createDataFrame([], "headers map<string,string>, block binary")).count() == 0
+
+
+def test_gzip_payload_of_several_members():
+    packed = gzip.compress(b"one ") + gzip.compress(b"two ") + gzip.compress(b"three")
+    headers = {"content-type": "text/plain", "content-encoding": "gzip"}
+    assert warc.payload_text(headers, packed) == "one two three"
+    assert warc.payload_text(headers, packed + b"\0\0") == "one two three"
