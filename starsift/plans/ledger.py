@@ -1,15 +1,16 @@
 """Experiment-ledger reports: runs ranked by a metric, and the best run per model.
 
 The ledger holds one row per logged run, and a run may be logged twice
-identically, so each report first keeps one row per ``run_id``.  Ranking uses a
-global window: a ledger grows by one row per experiment, not with the corpus.
+identically, so each report first keeps one row per ``run_id``.  Ranks are
+counted across range partitions, so no task needs the whole ledger.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.operators.ordinal import with_ordinal
 from starsift.sources.tables import read_table
 
 METRICS = ("grid_score", "f1_score", "accuracy", "precision", "roc_auc")
@@ -44,8 +45,8 @@ def rank_runs(ledger: DataFrame, metric: str = "roc_auc") -> DataFrame:
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}, got {metric!r}")
     runs = distinct_runs(ledger).select("run_id", "model", F.col(metric).alias("value"))
-    w = Window.orderBy(F.desc_nulls_last("value"), F.asc("run_id"))
-    return runs.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = with_ordinal(runs, [F.desc_nulls_last("value"), F.asc("run_id")], "rank")
+    return ranked.withColumn("rank", (F.col("rank") + 1).cast("int"))
 
 
 def rank_results(spark: SparkSession, data_dir: str, metric: str = "roc_auc") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from starsift.plans import ingest, sampling
+from starsift.plans import ingest, ledger, sampling
 from starsift.plans.common import dealt_for_fit
 from starsift.sources import catalog, csv_io
 from starsift.sources.tables import REVIEW_SCHEMA
@@ -78,3 +78,13 @@ def test_forest_does_not_depend_on_partitioning(spark):
     predicted = [[r.prediction for r in forest.fit(dealt_for_fit(rows.repartition(n))).transform(rows)
                   .orderBy("review_key").collect()] for n in (1, 5)]
     assert predicted[0] == predicted[1]
+
+
+def test_ledger_ranks_are_counted_in_several_tasks(spark):
+    runs = spark.range(1000).select(F.col("id").alias("run_id"), F.lit("m").alias("model"),
+                                    F.when(F.col("id") > 9, F.col("id") % 100 / 100).alias("roc_auc"))
+    ranked = ledger.rank_runs(runs).withColumn("task", F.spark_partition_id()).collect()
+    want = sorted(range(1000), key=lambda i: (i <= 9, -(i % 100), i) if i > 9 else (True, 0, i))
+    assert [r.run_id for r in sorted(ranked, key=lambda r: r["rank"])] == want
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 1001))
+    assert len({r.task for r in ranked}) > 1
