@@ -31,6 +31,10 @@ from starsift.sources.tables import read_table
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
+# Chance alone gives cosines that spread by 1 / sqrt(DIMENSIONS), about 0.03, around 0.
+LEAST_SCORE = 0.1
+# Texts of fewer than 100 letters may score as low in their own language, so they aren't judged by it.
+ENOUGH_LETTERS = r"^\P{L}*+(?:\p{L}\P{L}*+){100}"
 # Bundles are scaled to this length before they are summed in whole numbers.
 UNIT = 1 << 20
 
@@ -147,10 +151,17 @@ def learnable() -> Column:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose language can't be told: those without a letter."""
+    """``docs`` without the rows whose language can't be told.
+
+    Those are texts without a letter, and longer ones that score below ``LEAST_SCORE``.  If no
+    row is labelled, every text with a letter stays.
+    """
     profiles = fit_profiles(docs.where(learnable()))
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    return predict(whole, profiles).where(F.col("lang_pred") != UNKNOWN).select("doc.*")
+    known = (F.col("score") >= LEAST_SCORE) | ~F.col("doc.text").rlike(ENOUGH_LETTERS)
+    return predict(whole, profiles).where((F.col("lang_pred") != UNKNOWN) & known).select("doc.*")
 
 
 def predictions(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -39,3 +41,19 @@ def test_bundle_is_the_sum_of_bound_trigrams():
     want = bind(" ", "a", "b") + bind("a", "b", " ") + bind("b", " ", "c") + bind(" ", "c", " ") + bind("c", " ", " ")
     got = encoder.bundle(["Ab--1 c!"])[0]
     np.testing.assert_allclose(got, want / np.linalg.norm(want), rtol=1e-5, atol=1e-6)
+
+
+def test_unlabelled_texts_are_kept(spark):
+    rows = [(1, "some words", None, None), (2, "12 %%", None, None), (3, None, None, None), (4, "\u0436", None, None)]
+    got = language_id.drop_unidentified(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.doc_id for r in got) == [1, 4]
+
+
+def test_score_limit_on_held_out_rows(spark, sf_dir):
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    rng = random.Random(3)
+    noise = [(-i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=300)), None) for i in range(1, 101)]  # made up
+    kept = language_id.drop_unidentified(docs.union(spark.createDataFrame(noise, docs.schema)))
+    count = lambda rows: rows.where(~language_id.learnable() & F.col("text").rlike(r"\p{L}") & (F.col("doc_id") >= 0)).count()
+    assert count(kept) >= 0.995 * count(docs)
+    assert kept.where("doc_id < 0").count() <= 5
