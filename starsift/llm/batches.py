@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,6 +12,21 @@ from pyspark.sql import types as T
 from starsift.session import ship_package
 
 
+_MEMORY: dict[Any, Any] = {}  # of this Python worker, which runs tasks of many stages
+
+
+def remembered(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What an operator keeps between the tasks of a worker, made at its first call.
+
+    A worker keeps only the last one asked for, so that stages that follow each other don't add
+    up in its memory.
+    """
+    if key not in _MEMORY:
+        _MEMORY.clear()
+        _MEMORY[key] = make()
+    return _MEMORY[key]
+
+
 def _values(array: pa.Array) -> list:
     """The values of a column; lists of whole numbers come as NumPy arrays, which is much faster."""
     if not pa.types.is_list(array.type) or not pa.types.is_integer(array.type.value_type):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsift.llm.batches import replace_column
+from starsift.llm.batches import remembered, replace_column
 from starsift.llm.vocabularies import WordMemory, read_ranks, vocabulary_path
 from starsift.sources.tables import read_table
 
@@ -32,7 +32,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 class Remembered(dict):
     """Values of a function, worked out when first asked for; emptied when it gets large."""
 
-    largest = 500_000
+    largest = 200_000
 
     def __init__(self, function):
         super().__init__()
@@ -151,13 +151,8 @@ class Codec:
         return self.letters[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(ends[-1])].tobytes()
 
 
-_CODECS: dict[str, Codec] = {}  # of this Python worker, which runs many tasks
-
-
 def _codec(path: str, ranks) -> Codec:
-    if path not in _CODECS:
-        _CODECS[path] = Codec(ranks.value)
-    return _CODECS[path]
+    return remembered(path, lambda: Codec(ranks.value))
 
 
 def encode_texts(df: DataFrame, path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:

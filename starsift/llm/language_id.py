@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsift.llm.batches import replace_column
+from starsift.llm.batches import remembered, replace_column
 from starsift.session import ship_package
 from starsift.sources.tables import read_table
 
@@ -33,8 +33,8 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 # Chance alone gives cosines that spread by 1 / sqrt(DIMENSIONS), about 0.03, around 0.
 LEAST_SCORE = 0.1
-# Texts of fewer than 100 letters may score as low in their own language, so they aren't judged by it.
-ENOUGH_LETTERS = r"^\P{L}*+(?:\p{L}\P{L}*+){100}"
+# The score of a text in its own language grows with the root of its length before it levels off.
+LEVEL_LETTERS = 100
 # Bundles are scaled to this length before they are summed in whole numbers.
 UNIT = 1 << 20
 
@@ -90,15 +90,6 @@ class Encoder:
         return np.divide(out, length, out=out, where=length > 0)
 
 
-_ENCODERS: list[Encoder] = []  # of this Python worker, which runs many tasks
-
-
-def _encoder() -> Encoder:
-    if not _ENCODERS:
-        _ENCODERS.append(Encoder())
-    return _ENCODERS[0]
-
-
 def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for start in range(0, len(batch), _TEXTS):
@@ -110,7 +101,7 @@ def fit_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "l
     ship_package(labelled.sparkSession)
 
     def bundles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, sums = _encoder(), {}
+        encoder, sums = remembered("letters", Encoder), {}
         for part in _parts(batches):
             vectors = np.rint(encoder.bundle(list(part["text"])) * UNIT).astype(np.int64)
             langs = part["lang"].to_numpy()
@@ -133,13 +124,15 @@ def predict(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "t
     """The other columns of ``docs`` with ``lang_pred`` and ``score`` in place of the text."""
     names = [*profiles, UNKNOWN]
     matrix = np.array([*profiles.values(), np.zeros(DIMENSIONS)], np.float32).T
+    languages = max(1, len(profiles))
 
     def convert(texts: list[str | None]) -> list[pa.Array]:
-        vectors = _encoder().bundle(texts)
-        cosine = np.clip(vectors @ matrix, 0, 1).astype(np.float64)
-        best = cosine.argmax(axis=1)
+        vectors = remembered("letters", Encoder).bundle(texts)
+        cosine = (vectors @ matrix).astype(np.float64)
+        best = cosine[:, :languages].argmax(axis=1)
         best[~vectors.any(axis=1)] = len(names) - 1
-        return [pa.array([names[i] for i in best], pa.string()), pa.array(cosine[np.arange(len(best)), best])]
+        score = cosine[np.arange(len(best)), best].clip(0, 1)
+        return [pa.array([names[i] for i in best], pa.string()), pa.array(score)]
 
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
     return replace_column(docs, text_col, fields, convert, rows=_TEXTS)
@@ -153,15 +146,17 @@ def learnable() -> Column:
 def drop_unidentified(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose language can't be told.
 
-    Those are texts without a letter, and longer ones that score below ``LEAST_SCORE``.  If no
-    row is labelled, every text with a letter stays.
+    Those are texts without a letter, and those that score below a limit: ``LEAST_SCORE`` for
+    long texts, and less for short ones, as their scores are lower in any language.  If no row
+    is labelled, every text with a letter stays.
     """
     profiles = fit_profiles(docs.where(learnable()))
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    known = (F.col("score") >= LEAST_SCORE) | ~F.col("doc.text").rlike(ENOUGH_LETTERS)
-    return predict(whole, profiles).where((F.col("lang_pred") != UNKNOWN) & known).select("doc.*")
+    letters = F.length(F.regexp_replace("doc.text", r"\P{L}+", ""))
+    limit = F.sqrt(letters / (letters + LEVEL_LETTERS)) * LEAST_SCORE
+    return predict(whole, profiles).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= limit)).select("doc.*")
 
 
 def predictions(docs: DataFrame) -> DataFrame:

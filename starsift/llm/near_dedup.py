@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsift.llm.batches import replace_column
+from starsift.llm.batches import remembered, replace_column
 from starsift.llm.components import connected_components
 from starsift.llm.tables import probably_in, stored
 from starsift.session import ship_package
@@ -53,7 +53,7 @@ _HASHES = np.random.default_rng(20).integers(0, 1 << 63, CHUNKS * WIDTH, dtype=n
 class Shingler:
     """Turns texts into sorted arrays of distinct 64-bit shingle hashes."""
 
-    remembered = 500_000  # words whose hash is kept
+    largest = 200_000  # words whose hash is kept
 
     def __init__(self):
         self.words: dict[bytes, int] = {}
@@ -64,7 +64,7 @@ class Shingler:
         if len(words) < SHINGLE_WORDS:
             return np.array([xxhash.xxh64_intdigest(b" ".join(words))] if words else [], dtype=np.uint64)
         known = self.words
-        if len(known) > self.remembered:
+        if len(known) > self.largest:
             known.clear()
         for word in set(words).difference(known):
             known[word] = xxhash.xxh64_intdigest(word)
@@ -89,11 +89,8 @@ def signature_keys(shingles: np.ndarray) -> list[int]:
             for c, chunk in enumerate(values) for left_out in range(WIDTH)]
 
 
-_SHINGLER = Shingler()  # of this Python worker, which runs many tasks
-
-
 def _sign(texts: list[str | None]) -> list[pa.Array]:
-    sets = [_SHINGLER(t) for t in texts]
+    sets = list(map(remembered("shingles", Shingler), texts))
     return [pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
             pa.array([signature_keys(s) if len(s) else [] for s in sets], pa.list_(pa.int64()))]
@@ -103,7 +100,7 @@ def _connect(key: tuple, docs: pd.DataFrame) -> pd.DataFrame:
     """Connected documents of one task: each id with the smallest id it is connected to here."""
     _, first, second = key
     docs = docs.drop_duplicates("id").sort_values("id", ignore_index=True)
-    sets = [_SHINGLER(text) for text in docs["text"]]
+    sets = list(map(remembered("shingles", Shingler), docs["text"]))
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     flat = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int64)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsift.llm.batches import replace_column
+from starsift.llm.batches import remembered, replace_column
 from starsift.llm.vocabularies import WordMemory, read_merges, vocabulary_path
 from starsift.sources.tables import read_table
 
@@ -107,17 +107,13 @@ class Counter:
         return [len(p) - 1 + sum(next(counts) for _ in p) for p in parts]
 
 
-_COUNTERS: dict[str, Counter] = {}  # of this Python worker, which runs many tasks
-
-
 def count_tokens(df: DataFrame, path: str, text_col: str = "text", count_col: str = "n_tokens") -> DataFrame:
     """``df`` with the number of tokens of a text column in place of the text."""
     tables = df.sparkSession.sparkContext.broadcast(read_merges(path))
 
     def convert(texts: list[str | None]) -> list[pa.Array]:
-        if path not in _COUNTERS:
-            _COUNTERS[path] = Counter(*tables.value)
-        return [pa.array(_COUNTERS[path].count([t or "" for t in texts]), pa.int64())]
+        counter = remembered(path, lambda: Counter(*tables.value))
+        return [pa.array(counter.count([t or "" for t in texts]), pa.int64())]
 
     return replace_column(df, text_col, [T.StructField(count_col, T.LongType())], convert, rows=1024)
 

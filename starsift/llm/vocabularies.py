@@ -28,7 +28,7 @@ class WordMemory:
     split.  Texts with other white space beside a blank are split as a whole.
     """
 
-    largest = 500_000  # words remembered
+    largest = 200_000  # words remembered
 
     def __init__(self, learn: Callable[[set[str]], dict[str, Any]], add_up: Callable[[Iterable], Any]):
         self.learn, self.add_up = learn, add_up
