@@ -57,13 +57,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one job's written tables, beside the checkpoints."""
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder beside the checkpoints that later sessions find under the same name."""
     base = checkpoint_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     root = os.path.dirname(base.rstrip("/")) if "/" in base.rstrip("/") else base
-    return f"{root}/starsift-output/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{root}/starsift-output/{name}"
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder for one job's written tables, beside the checkpoints."""
+    return lasting_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 _SHIPPED: set[str] = set()
