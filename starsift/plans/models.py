@@ -20,13 +20,14 @@ from starsift.functions.labels import PROB_COLS
 from starsift.operators import naive_bayes as nb
 from starsift.operators.neighbors import knn_predict
 from starsift.operators.ordinal import with_ordinal
-from starsift.operators.persistence import NaiveBayesTextModel, complete_versions
+from starsift.operators.persistence import NaiveBayesTextModel, complete_versions, fingerprint
 from starsift.operators.vectors import as_vectors, probabilities, vectorizer
 from starsift.operators.vocabulary import (fit_vocabulary as fit_vocab, tfidf_weights,
                                            top_vocabulary as top_vocab, with_idf)
 from starsift.plans.common import IDS, Corpus, dealt_for_fit, prepared, tokenised_corpus
 from starsift.plans.sampling import balanced
-from starsift.session import output_dir
+from starsift.session import lasting_dir, output_dir
+from starsift.sources.tables import read_reviews
 
 OUT = IDS + ["label", "prediction"] + PROB_COLS
 
@@ -259,6 +260,14 @@ def model_load_or_fit(spark: SparkSession, data_dir: str, model_dir: str | None
                                              F.lit(fitted).alias("fitted"))
 
 
+def saved_sentiment_model(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the naive Bayes model of this very corpus; one is fitted and saved if there is none."""
+    path = lasting_dir(spark, f"sentiment-nb-{fingerprint(read_reviews(spark, data_dir))}")
+    if not complete_versions(spark, path):
+        fit_text_nb(tokenised_corpus(prepared(spark, data_dir))).save(path)
+    return path
+
+
 def score_reviews_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                                    out_dir: str | None = None) -> DataFrame:
     """Score every prepared review with the saved model; the scores table is written."""

@@ -10,12 +10,13 @@ on the key ``(src_file, line_no)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.sources.tables import REVIEW_FIELDS
 
 KEY = ["src_file", "line_no"]
+LANDING_ORDER = ["landed_at", "line"]
 JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
 # A JSON string literal, written with possessive quantifiers so long texts do not recurse.
 JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -99,6 +100,13 @@ def parse_dump(dump: DataFrame) -> DataFrame:
     return parse_lines(distinct_lines(dump))
 
 
+def first_good_copies(landed: DataFrame) -> DataFrame:
+    """The parsed reviews of landed lines, one for each key: the good copy that landed first."""
+    copies = landed.groupBy(*KEY, "line").agg(F.min("landed_at").alias("landed_at"))
+    place = F.row_number().over(Window.partitionBy(*KEY).orderBy(*LANDING_ORDER))
+    return parse_lines(copies).where("good").withColumn("_place", place).where("_place = 1").drop("_place", "good")
+
+
 def good_reviews(parsed: DataFrame) -> DataFrame:
     """Typed rows of the lines that parsed."""
     return parsed.where(F.col("good")).select(*DUMP_COLUMNS)

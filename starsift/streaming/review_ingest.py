@@ -13,14 +13,20 @@ exactly as the batch ingest parses a whole dump, and then upserted on the key
   own, and earlier batches are read with ``batch_id < current``, so every key
   is written exactly once however often the query stops and restarts.
 
+The targets are laid out by source file, in a fixed number of parts.  Only lines
+of the same file can repeat, so a batch reads just the parts of its own files,
+however much was loaded before.
+
 No watermark is used: a line that lands days after the rest of its file is
 simply a new key and is always accepted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +40,13 @@ LANDED_SCHEMA = T.StructType([
 ])
 
 TABLES = ("reviews", "quarantine")
-LOADED_KEYS = "src_file string, line_no long, batch_id long"
+LOADED_KEYS = "src_file string, line_no long, part int, batch_id long"
+PARTS = 1024
+
+
+def part_of(src_file: str = "src_file") -> Column:
+    """The part of a target that holds a source file's lines."""
+    return F.pmod(F.crc32(F.col(src_file).cast("binary")), F.lit(PARTS)).cast("int")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -43,33 +55,38 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows to its own folder, laid out by source file."""
+    rows = rows.withColumn("part", part_of()).repartition("part")
+    rows.write.mode("overwrite").partitionBy("part").parquet(f"{path}/batch_id={batch_id}")
+
+
+def loaded_part(spark: SparkSession, path: str, schema: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    """What earlier batches wrote for the source files of ``batch``; None before the first one."""
+    if not _exists(spark, path):
+        return None
+    # At most ``PARTS`` numbers.
+    parts = [r[0] for r in batch.select(part_of()).distinct().collect()]
+    # A declared schema: a first write that was stopped leaves a folder without data files.
+    return spark.read.schema(schema).parquet(path).where((F.col("batch_id") < batch_id) & F.col("part").isin(parts))
+
+
 class KeyedUpsert:
     """``foreachBatch`` sink: parse a micro-batch and append only keys not yet loaded."""
 
     def __init__(self, target_dir: str):
         self.target_dir = target_dir.rstrip("/")
 
-    def _earlier(self, spark: SparkSession, table: str, batch_id: int, files: DataFrame) -> DataFrame | None:
-        """Keys that earlier batches loaded from ``files``, the only ones that can repeat."""
-        path = f"{self.target_dir}/{table}"
-        if not _exists(spark, path):
-            return None
-        # A declared schema: a first write that was stopped leaves a folder without data files.
-        loaded = spark.read.schema(LOADED_KEYS).parquet(path).where(F.col("batch_id") < batch_id)
-        return loaded.join(files, "src_file", "left_semi").select(*KEY)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_dump(batch).persist(StorageLevel.MEMORY_AND_DISK)
         outputs = {"reviews": good_reviews(parsed), "quarantine": quarantine(parsed)}
-        files = batch.select("src_file").distinct()
-        for table in TABLES:
-            rows = outputs[table]
-            for name in TABLES:
-                earlier = self._earlier(spark, name, batch_id, files)
-                if earlier is not None:
-                    rows = rows.join(earlier, KEY, "left_anti")
-            rows.write.mode("overwrite").parquet(f"{self.target_dir}/{table}/batch_id={batch_id}")
+        earlier = [loaded_part(spark, f"{self.target_dir}/{name}", LOADED_KEYS, batch, batch_id) for name in TABLES]
+        for table, rows in outputs.items():
+            for loaded in earlier:
+                if loaded is not None:
+                    rows = rows.join(loaded.select(*KEY), KEY, "left_anti")
+            write_batch(rows, f"{self.target_dir}/{table}", batch_id)
         parsed.unpersist()
 
 
@@ -82,17 +99,23 @@ def landed_stream(spark: SparkSession, landing_path: str,
     return reader.parquet(landing_path)
 
 
-def run_ingest(spark: SparkSession, landing_path: str, target_dir: str, checkpoint_dir: str,
+def run_stream(spark: SparkSession, landing_path: str, sink: Callable[[DataFrame, int], None], checkpoint_dir: str,
                max_files_per_trigger: int | None = None) -> None:
-    """Process everything landed so far, then stop; progress is kept in ``checkpoint_dir``."""
+    """Hand everything landed so far to ``sink`` in micro-batches, then stop."""
     query = (landed_stream(spark, landing_path, max_files_per_trigger)
-             .writeStream.foreachBatch(KeyedUpsert(target_dir))
+             .writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
     if query.exception() is not None:
-        raise RuntimeError(f"ingest stream failed: {query.exception()}")
+        raise RuntimeError(f"stream failed: {query.exception()}")
+
+
+def run_ingest(spark: SparkSession, landing_path: str, target_dir: str, checkpoint_dir: str,
+               max_files_per_trigger: int | None = None) -> None:
+    """Load everything landed so far, then stop; progress is kept in ``checkpoint_dir``."""
+    run_stream(spark, landing_path, KeyedUpsert(target_dir), checkpoint_dir, max_files_per_trigger)
 
 
 def ingested_reviews(spark: SparkSession, target_dir: str) -> DataFrame:
