@@ -5,13 +5,13 @@ into one repeated group.  The trees of a host are then aligned one after the oth
 both have is merged, and what only one has becomes optional.  The result is a wrapper, a
 regular expression without alternatives that all pages of the host match.
 
-The wrapper's slots are judged over all pages of the host.  Menus, headers, footers,
-sidebars, notices, adverts, forms and comments are known by their tags and names; but names
-don't count against a container that holds most of a page's unlinked text.  If a page
-marks its articles, only those count.  On other pages, slots with one and the same text on
-several pages belong to the template, and slots made mostly of links are menus.
-Inside the slots that remain, a block is fixed text if most of the host's different pages with
-that slot have it, and it is left out of pages that have at least as much text of their own.
+The wrapper's containers are judged over all pages of the host.  One whose whole text is the
+same on all pages that have it is template, not a slot, and is left out; headings don't count,
+so a container that has text of its own below a heading that all pages share stays whole.
+Menus, headers, footers, sidebars, notices, adverts, forms and comments are known by their tags
+and names; but names don't count against a container that holds most of a page's unlinked
+text.  If a page marks its articles, only those count.  On other pages, slots made mostly of
+links are menus.  A page of which nothing would remain keeps all its main text.
 
 Distinct trees, not pages, are what a host's wrapper is made from, and they are first merged
 in up to ``SHARES`` parallel parts; so a host with very many pages needs no large task.
@@ -25,9 +25,11 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 from html import unescape
 from itertools import accumulate
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -43,7 +45,8 @@ from starsift.sources.tables import read_table
 # Elements that group text; all others only style it or break it into blocks.
 CONTAINERS = {"body", "article", "main", "section", "div", "nav", "header", "footer", "aside", "form", "ul", "ol", "dl",
               "table", "figure", "details", "dialog"}
-BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "blockquote",
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+BLOCKS = CONTAINERS | HEADINGS | {"p", "li", "dt", "dd", "tr", "td", "th", "pre", "blockquote",
                        "hr", "figcaption", "caption", "summary", "address", "head", "title"}
 UNREAD = {"title", "script", "style", "noscript", "template", "svg", "head", "textarea", "select", "button", "iframe"}
 BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "dialog"}
@@ -56,8 +59,11 @@ ARTICLE = re.compile(r"(^|/)(article|main)(\.|/|$)")
 DEEPEST = 60  # containers inside each other; deeper ones count as part of the last
 SHARES = 32
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)",
-                    re.S)
+# A comment, the start of a tag, another mark, or text.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)|<[!?/][^>]*>|([^<]+|<)", re.S)
+# The rest of a tag, in which a quoted ">" doesn't end it.
+_TAG_END = re.compile(r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+_NEXT_END = re.compile("([^>]*+)>")
 _NAME = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 # Ids made of other words may be those of a single page.
@@ -70,6 +76,15 @@ SEVERAL = 3  # pages with the same text; two may be copies of each other
 Tree = list  # [name, repeated, optional, children]; text slots are named "#"
 
 
+class Block(NamedTuple):
+    """A block of text with the path of its containers and its number of characters in links."""
+
+    path: str
+    text: str
+    linked: int
+    heading: bool
+
+
 def container_name(tag: str, attributes: str) -> str:
     """The tag with its classes, id and role, without what differs from page to page."""
     names = []
@@ -84,35 +99,52 @@ def container_name(tag: str, attributes: str) -> str:
     return ".".join([tag, *dict.fromkeys(names)]).replace("/", "_")
 
 
-def read_blocks(html: str | None) -> list[tuple[str, str, int]]:
-    """The text blocks of a page in order: path of containers, text, characters in links."""
+def read_blocks(html: str | None) -> list[Block]:
+    """The text blocks of a page in order."""
     html, at, out = html or "", 0, []
     path: list[str] = []
     parts: list[str] = []
-    linked, in_link = 0, False
+    linked, in_link, in_heading = 0, False, False
+    opened: Counter = Counter()  # containers in the path, by tag
+    unclosed: set[str] = set()  # unread elements without a closing tag in the rest of the page
+    tag_end = _TAG_END
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            out.append(("/".join(path[:DEEPEST]), text, linked))
+            out.append(Block("/".join(path[:DEEPEST]), text, linked, in_heading))
         parts.clear()
         linked = 0
 
-    while match := _TOKEN.match(html, at):
-        at = match.end()
-        closing, tag, attributes, text = match.groups()
+    # Behind the last ">" there are no tags, so every search for the end of one succeeds.
+    tagged = html.rfind(">") + 1
+    while at < len(html):
+        match = _TOKEN.match(html, at, tagged) if at < tagged else None
+        closing, tag, text = match.groups() if match else (None, None, html[at:])
+        at = match.end() if match else len(html)
         if text is not None:
             parts.append(text)
             linked += len(text) * in_link
             continue
-        tag = (tag or "").lower()
+        if tag is None:
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                break
+            continue
+        end = tag_end.match(html, at)
+        if not end:
+            # A quote that is never closed would take in the rest of the page, so quotes no longer count.
+            tag_end = _NEXT_END
+            end = tag_end.match(html, at)
+        attributes, at, tag = end[1], end.end(), tag.lower()
         if tag in UNREAD and not closing:
-            end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
+            end = None if tag in unclosed else re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             if end:
                 at = end.end()
             elif tag in ("script", "style"):
                 break
+            else:
+                unclosed.add(tag)
             continue
         if tag == "a":
             in_link = not closing
@@ -121,14 +153,16 @@ def read_blocks(html: str | None) -> list[tuple[str, str, int]]:
         if tag not in BLOCKS:
             continue
         end_block()
+        in_heading = tag in HEADINGS and not closing
         if tag in CONTAINERS:
             if not closing:
                 path.append(container_name(tag, attributes))
-            else:
-                for i in range(len(path) - 1, -1, -1):
-                    if path[i].split(".")[0] == tag:
-                        del path[i:]
-                        break
+                opened[tag] += 1
+            elif opened[tag]:
+                last = None
+                while last != tag:
+                    last = path.pop().split(".")[0]
+                    opened[last] -= 1
     end_block()
     return out
 
@@ -178,6 +212,11 @@ def merge_shapes(shapes: list[str]) -> str:
     return json.dumps(wrapper)
 
 
+def containers(path: str) -> Iterator[str]:
+    """The paths of all containers around a block, from the outermost in."""
+    return accumulate(path.split("/"), "{}/{}".format)
+
+
 def slots(wrapper: list[Tree], above: str = "") -> set[str]:
     """The paths of a wrapper's text slots."""
     out = set()
@@ -186,19 +225,19 @@ def slots(wrapper: list[Tree], above: str = "") -> set[str]:
     return out
 
 
-def main_blocks(blocks: list[tuple[str, str, int]]) -> list[tuple[str, str, int]]:
+def main_blocks(blocks: list[Block]) -> list[Block]:
     """The blocks of a page outside its menus, headers and the like; of its articles only, if it marks any."""
     unlinked: Counter = Counter()
-    for path, text, linked in blocks:
-        unlinked[path] += max(len(text) - linked, 0)
+    for block in blocks:
+        unlinked[block.path] += max(len(block.text) - block.linked, 0)
     held: Counter = Counter()
     for path, chars in unlinked.items():
-        for above in accumulate(path.split("/"), "{}/{}".format):
+        for above in containers(path):
             held[above] += chars
     most = sum(unlinked.values()) / 2
 
     def is_boilerplate(path: str) -> bool:
-        for above in accumulate(path.split("/"), "{}/{}".format):
+        for above in containers(path):
             tag, _, names = above.rpartition("/")[2].partition(".")
             if tag in BOILERPLATE_TAGS:
                 return True
@@ -208,17 +247,16 @@ def main_blocks(blocks: list[tuple[str, str, int]]) -> list[tuple[str, str, int]
 
     kept = {path for path in unlinked if not is_boilerplate(path)}
     kept = {path for path in kept if ARTICLE.search(path)} or kept
-    return [block for block in blocks if block[0] in kept]
+    return [block for block in blocks if block.path in kept]
 
 
 def content_slots(wrapper: str, seen: pd.DataFrame) -> list[str]:
-    """The slots that hold main text; ``seen`` has the main blocks of all pages of the host, by slot."""
+    """The slots that hold main text; ``seen`` has the containers of all pages' main blocks."""
+    template = set(seen["path"][(seen["lowest"] == seen["highest"]) & (seen["pages"] >= SEVERAL)])
     seen = seen[seen["path"].isin(slots(json.loads(wrapper)))]
+    seen = seen[seen["path"].map(lambda p: template.isdisjoint(containers(p))).astype(bool)]
     marked = seen["path"].map(lambda p: bool(ARTICLE.search(p))).astype(bool)
-    others = seen[~marked]
-    template = (others["lowest"] == others["highest"]) & (others["pages"] >= SEVERAL)
-    varied = others[~template & (2 * others["linked"] < others["chars"])]
-    return sorted([*seen["path"][marked], *(varied if len(varied) else others)["path"]])
+    return sorted(seen["path"][marked | (2 * seen["linked"] < seen["chars"])])
 
 
 def host_of(url: Column) -> Column:
@@ -229,34 +267,31 @@ def host_of(url: Column) -> Column:
 PAGE = [T.StructField("shape", T.StringType()),
         T.StructField("seen", T.ArrayType(T.StructType([
             T.StructField("path", T.StringType()), T.StructField("chars", T.LongType()),
-            T.StructField("linked", T.LongType()), T.StructField("text", T.LongType()),
-            T.StructField("blocks", T.ArrayType(T.LongType()))])))]
-
-
-def _digest(path: str, text: str) -> int:
-    return xxhash.xxh64_intdigest(f"{path}\n{text}".encode("utf-8", "replace")) >> 1
+            T.StructField("linked", T.LongType()), T.StructField("text", T.LongType())])))]
 
 
 def _describe(pages: list[str | None]) -> list[pa.Array]:
+    """Each page's tree, and what its containers hold: characters of their own, and a digest of all text inside."""
     shapes, seen = [], []
     for html in pages:
         blocks, held = read_blocks(html), {}
-        for path, text, linked in main_blocks(blocks):
-            slot = held.setdefault(path, [0, 0, xxhash.xxh64(), []])
-            slot[0] += len(text)
-            slot[1] += linked
-            slot[2].update(text.encode("utf-8", "replace"))
-            slot[3].append(_digest(path, text))
-        shapes.append(json.dumps(shape([p for p, _, _ in blocks])))
-        seen.append([{"path": p, "chars": c, "linked": n, "text": h.intdigest() >> 1, "blocks": b}
-                     for p, (c, n, h, b) in held.items()])
-    kind = pa.list_(pa.struct([("path", pa.string()), ("chars", pa.int64()), ("linked", pa.int64()),
-                               ("text", pa.int64()), ("blocks", pa.list_(pa.int64()))]))
+        for path, text, linked, heading in main_blocks(blocks):
+            data = f"{text}\n".encode("utf-8", "replace")
+            for above in containers(path):
+                inside = held.setdefault(above, [0, 0, None])
+                if not heading:
+                    inside[2] = inside[2] or xxhash.xxh64()
+                    inside[2].update(data)
+            held[path][0] += len(text)
+            held[path][1] += linked
+        shapes.append(json.dumps(shape([b.path for b in blocks])))
+        seen.append([{"path": p, "chars": c, "linked": n, "text": h and h.intdigest() >> 1} for p, (c, n, h) in held.items()])
+    kind = pa.list_(pa.struct([("path", pa.string()), ("chars", pa.int64()), ("linked", pa.int64()), ("text", pa.int64())]))
     return [pa.array(shapes, pa.string()), pa.array(seen, kind)]
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host, wrapper, content, fixed`` from all pages: the wrapper, the slots that hold main text, and fixed text in them."""
+    """``host, wrapper, content`` from all pages: the wrapper, and its slots that hold main text."""
     read = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     described = stored(replace_column(read, "html", PAGE, _describe), "page-shapes")
     parts = (described.select("host", "shape").distinct()
@@ -275,33 +310,24 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
 
     wrappers = (parts.groupBy("host").cogroup(seen.groupBy("host"))
                 .applyInPandas(wrap, "host string, wrapper string, content array<string>"))
-    repeated = (held.select("host", "s.path", F.explode(F.array_distinct("s.blocks")).alias("block"))
-                .groupBy("host", "path", "block").agg(F.count("*").alias("times")).where(F.col("times") >= SEVERAL))
-    fixed = (repeated.join(seen.select("host", "path", "pages"), ["host", "path"]).where("2 * times > pages")
-             .groupBy("host").agg(F.collect_list("block").alias("fixed")))
-    return stored(wrappers.join(fixed, "host", "left"), "page-wrappers")
+    return stored(wrappers, "page-wrappers")
 
 
-def main_text(html: str | None, content: list[str], fixed: list[int]) -> str:
-    """The text in the slots ``content`` without ``fixed`` blocks, unless those are most of it."""
-    content, fixed = set(content), set(fixed)
-    found = [(path, text) for path, text, _ in main_blocks(read_blocks(html)) if path in content]
-    own = [text for path, text in found if _digest(path, text) not in fixed] if fixed else []
-    everything = [text for _, text in found]
-    return "\n".join(own if 2 * sum(map(len, own)) >= sum(map(len, everything)) and fixed else everything)
+def main_text(html: str | None, content: list[str]) -> str:
+    """The text in the slots ``content``, or all main text if none is there."""
+    found, wanted = main_blocks(read_blocks(html)), set(content)
+    return "\n".join(b.text for b in [b for b in found if b.path in wanted] or found)
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with the column ``text`` in place of the html."""
     def convert(found: list[dict]) -> list[pa.Array]:
-        return [pa.array([main_text(x["html"], x["content"], x["fixed"]) for x in found], pa.string())]
+        return [pa.array([main_text(x["html"], x["content"]) for x in found], pa.string())]
 
     joined = pages.withColumn("_host", host_of(F.col(url_col))).join(
-        wrappers.select(F.col("host").alias("_host"), F.col("content").alias("_content"),
-                        F.col("fixed").alias("_fixed")), "_host", "left")
+        wrappers.select(F.col("host").alias("_host"), F.col("content").alias("_content")), "_host", "left")
     packed = joined.withColumn("_page", F.struct(F.col(html_col).alias("html"), F.coalesce(
-        "_content", F.array().cast("array<string>")).alias("content"), F.coalesce(
-        "_fixed", F.array().cast("array<bigint>")).alias("fixed"))).drop("_host", "_content", "_fixed", html_col)
+        "_content", F.array().cast("array<string>")).alias("content"))).drop("_host", "_content", html_col)
     return replace_column(packed, "_page", [T.StructField("text", T.StringType())], convert)
 
 

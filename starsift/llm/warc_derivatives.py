@@ -83,7 +83,7 @@ def payload_text(headers: dict[str, str], payload: bytes) -> str | None:
         text = payload.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         text = payload.decode("utf-8", "replace")
-    return text if kind.startswith("text/plain") else "\n".join(block for _, block, _ in read_blocks(text))
+    return text if kind.startswith("text/plain") else "\n".join(block.text for block in read_blocks(text))
 
 
 def _sha1(data: bytes) -> str:

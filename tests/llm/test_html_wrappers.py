@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 from starsift.llm import html_wrappers as hw
 
@@ -59,16 +60,33 @@ def test_ids_of_single_pages(spark):
     html = lambda i: (f"<body><div class=date>Day {i}</div><div id='post-{i}' class='post-{i} post tag-t{'x' * i}'>"
                       f"<section id='{'abcde'[i]}-history'>Story {i}</section></div></body>")
     assert texts(spark, map(html, range(5))) == [f"Day {i}\nStory {i}" for i in range(5)]
-    assert len({str(hw.shape([p for p, _, _ in hw.read_blocks(html(i))])) for i in range(5)}) == 1
+    assert len({str(hw.shape([b.path for b in hw.read_blocks(html(i))])) for i in range(5)}) == 1
     once = [f"<body><div class=date>Day {i}</div><div class={'abcde'[i]}>Story {i}</div></body>" for i in range(5)]
     assert texts(spark, once) == [f"Day {i}\nStory {i}" for i in range(5)]
 
 
-def test_fixed_text_inside_articles(spark):
-    story = lambda i: f"Story {i} is longer than the line that the paper puts below each."
-    html = lambda i: f"<body><article><p>{story(i)}</p><p>Read us every day.</p></article></body>"
-    assert texts(spark, map(html, range(4))) == [story(i) for i in range(4)]
-    assert texts(spark, [html(1)] * 4) == [story(1) + "\nRead us every day."] * 4
+def test_shared_headings_stay_and_fixed_containers_go(spark):
+    html = lambda i: (f"<body><article><h1>Cake {i}</h1><section><h2>Ingredients</h2><ul><li>{i} eggs</li></ul></section>"
+                      f"<div class=box><p>Read us every day.</p></div><h2>Method</h2><p>Bake {i} minutes.</p><p>Enjoy!</p></article></body>")
+    want = [f"Cake {i}\nIngredients\n{i} eggs\nMethod\nBake {i} minutes.\nEnjoy!" for i in range(4)]
+    assert texts(spark, map(html, range(4))) == want
+    # On copies of one page nothing can be told apart, so all of it stays.
+    assert texts(spark, [html(1)] * 4) == [want[1].replace("Method", "Read us every day.\nMethod")] * 4
+
+
+def test_damaged_pages_take_time_in_proportion():
+    for html in ('<a "' * 250_000, '<a title="x>' * 90_000, "<select>" * 120_000, "</ul>" + "<div>" * 100_000 + "</ul>" * 100_000,
+                 "<!" * 500_000, '<div class="' * 80_000 + ">"):
+        start = time.process_time()
+        hw.read_blocks(html)
+        assert time.process_time() - start < 20
+
+
+def test_unclosed_quotes_and_comments():
+    read = lambda html: [b.text for b in hw.read_blocks(html)]
+    assert read('<p title="a>b">one</p><p title="x>two</p><p>three</p>') == ["one", "two", "three"]
+    assert read("<p>one</p><!-- <p>two</p>") == ["one"]
+    assert read("1 < 2 <b>and</b> 3 > 2") == ["1 < 2 and 3 > 2"]
 
 
 def test_wrapper_has_optional_and_repeated_groups():
