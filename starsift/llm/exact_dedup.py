@@ -5,7 +5,9 @@ largest id that has it and how many rows do.  The directory maps the leading bit
 of a key (a *slot*) to a bucket.  A bucket that holds more entries than allowed is
 split by looking at one more bit, and the directory doubles whenever the deepest
 bucket needs a bit it doesn't have yet.  Owner tasks write the buckets as ranges of
-keys, so that a file covers few buckets and a lookup by key reads few files.
+keys, in one folder for each bucket.  A lookup goes from a key's slot to its bucket, and reads
+only the buckets that some key leads to; so a later batch can be held against the index at the
+cost of the buckets it hits.
 
 Texts are grouped by key *and* bytes, so different texts with one key become
 separate entries, chained under that key.  Copies are summed in the task that reads
@@ -84,20 +86,24 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     owned = (chains.withColumn("slot", _slot(F.col("key"))).join(directory, "slot")
              .select("bucket", *chains.columns)
              .repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"))
-    owned.write.parquet(path)
+    owned.write.partitionBy("bucket").parquet(path)
     return HashIndex(directory, spark.read.schema(owned.schema).parquet(path))
 
 
 def look_up(docs: DataFrame, index: HashIndex, id_col: str = "doc_id", text_col: str = "text",
             key=text_key) -> DataFrame:
-    """Every row's id with the entry of its text: ``keep_id, group_size, kept, text_sha256``.
+    """The id of every row whose text is in the index, with ``keep_id, group_size, kept, text_sha256``.
 
     Only ids, keys and digests are shuffled; a hot text makes a skewed partition of a
     plain join, which Spark splits.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col), key(text).alias("key"), F.unhex(F.sha2(text, 256)).alias("digest"))
-    return (rows.join(index.entries.drop("bucket"), ["key", "digest"])
+    rows = stored(docs.select(F.col(id_col), key(text).alias("key"), F.unhex(F.sha2(text, 256)).alias("digest")),
+                  "dedup-rows")
+    # The directory has at most 2 ** MAX_DEPTH rows, and there are no more buckets than that.
+    placed = rows.withColumn("slot", _slot(F.col("key"))).join(F.broadcast(index.directory.select("slot", "bucket")), "slot")
+    hit = [r[0] for r in placed.select("bucket").distinct().collect()]
+    return (placed.join(index.entries.where(F.col("bucket").isin(hit)), ["bucket", "key", "digest"])
             .select(id_col, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
 

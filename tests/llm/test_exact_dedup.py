@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
 
 import pytest
@@ -51,6 +52,20 @@ def test_overfull_buckets_split_until_they_fit(spark):
     assert by_bucket.where("n > 1").count() == 0
 
 
+def test_later_batch_reads_only_the_buckets_it_hits(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    index = exact_dedup.build_index(docs, bucket_entries=100)
+    batch = spark.createDataFrame([(9000, "text 7"), (9001, "text 8"), (9002, "new")], "doc_id long, text string")
+    found = exact_dedup.look_up(batch, index)
+    assert sorted((r.doc_id, r.keep_id, r.kept) for r in found.collect()) == [(9000, 7, False), (9001, 8, False)]
+    scan = found._jdf.queryExecution().executedPlan().toString()
+    hit = re.search(r"PartitionFilters: \[.*?bucket#\d+L? (?:IN \(([\d,]+)\)|INSET ([\d, ]+))", scan)
+    assert hit and len(re.findall(r"\d+", hit[1] or hit[2])) <= 3
+    # Without the directory nothing is found.
+    lost = exact_dedup.HashIndex(index.directory.where("false"), index.entries)
+    assert exact_dedup.look_up(batch, lost).count() == 0
+
+
 def test_drop_copies_keeps_one_row_of_each_text(spark):
     docs = spark.createDataFrame(ROWS, SCHEMA)
     out = exact_dedup.drop_copies(docs)
