@@ -33,7 +33,7 @@ SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 RULES = ["symbol_share", "repeat_share", "dup_line_share", "capital_share"]
-RULE_RISK = 0.005
+RULE_RISK = 0.02
 DOUBT = 0.05
 # Cutoffs from 0.1 % to 100 %, each a fifth above the one before.
 CUTOFFS = [round(0.001 * 1.2 ** k, 6) for k in range(38)]

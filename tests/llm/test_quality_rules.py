@@ -61,7 +61,7 @@ def test_cutoffs_separate_where_labels_suffice(spark):
     rows = (labelled(spark, "many", [0.01] * 3000 + [0.3] * 3, [0.2] * 300)
             .union(labelled(spark, "few", [0.01] * 300, [0.2] * 300))
             .union(labelled(spark, None, [0.2] * 3000, [0.2] * 30)))
-    found = {r.stratum: r.s for r in quality_rules.safe_cutoffs(rows, ["s"]).collect()}
+    found = {r.stratum: r.s for r in quality_rules.safe_cutoffs(rows, ["s"], risk=0.005).collect()}
     assert 0.01 <= found["many"] < 0.2
     assert found["few"] is None  # 300 documents can't show a rate below half a percent
     assert found[None] >= 0.2
@@ -75,6 +75,17 @@ def test_verdicts(spark, sf_dir):
     assert clean.where("kept").count() >= 0.98 * clean.count()
 
 
+def test_rules_catch_bad_documents_in_every_language_with_enough_labels(spark):
+    words = lambda i, end: " ".join(f"w{(i * 7 + k) % 997}{end if k % 3 == 0 else ''}" for k in range(60))
+    rows = [(i, words(i, "##$" if i % 5 == 0 else ""), lang) for n, lang in enumerate(("aa", "bb")) for i in range(n * 1000, n * 1000 + 600)]
+    docs = spark.createDataFrame([*rows, (5000, words(1, "##$"), "cc"), (5001, words(1, "##$"), "aa")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i, *_ in rows], "doc_id long, quality int")
+    got = {r.doc_id: (r.base_failed, r.kept) for r in quality_rules.judge(docs, labels).collect()}
+    assert not any(failed for failed, _ in got.values())
+    assert all(got[i][1] == (i % 5 > 0) for i, *_ in rows)
+    assert got[5000][1] and not got[5001][1]  # no labels say anything about the third language
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, stratum string, kept string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
