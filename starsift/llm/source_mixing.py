@@ -9,6 +9,8 @@ The mixture is as long as it must be for the largest source to be passed once, s
 is lost.  Every other source fills its share of the tokens with whole passes over its documents
 and part of one more, each in a random order of its own.  ``place`` says where in the mixture,
 from 0 to 1, a document is drawn: any stretch of places holds the sources in their weights.
+So the mixture falls into blocks of about ``BLOCK_TOKENS`` tokens, in each of which a source has
+its weight's share of the tokens, give or take the length of a few documents.
 
 The order comes from hashes, so it is the same in every run.  Where the last pass of a source
 ends is found from sums over ``SLICES`` slices of its order, then inside one slice; no source
@@ -20,6 +22,8 @@ keeps its place.  Rows without a source form a source.  Repeated rows are drawn
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +34,7 @@ MAX_REPEATS = 2.0
 SLICES = 4096
 SEED = 17
 ENDS = 1 << 52
+BLOCK_TOKENS = 10_000_000
 # Exponents tried at once in each step of the bisection, and the number of steps.
 INNER, STEPS = 15, 6
 
@@ -110,8 +115,9 @@ def plan_sources(measured: DataFrame, max_repeats: float | None = MAX_REPEATS,
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                max_repeats: float | None = MAX_REPEATS, entropy: float | None = None) -> DataFrame:
-    """``docs`` with one row per draw, and the columns ``weight``, ``pass`` and ``place``."""
+                max_repeats: float | None = MAX_REPEATS, entropy: float | None = None,
+                block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """``docs`` with one row per draw, and the columns ``weight``, ``pass``, ``place`` and ``block``."""
     measured = stored(docs.select(F.col(source_col).alias("source"), F.col(id_col).alias("key"),
                                   count_words(F.col(text_col)).alias("tokens")), "mixing-words")
     plan = plan_sources(measured, max_repeats, entropy)
@@ -119,11 +125,17 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     key = F.col(id_col)
     in_last = _order(F.col("_plan.whole"), key) <= F.col("_plan.last")
     times = F.col("_plan.whole") + in_last.cast("int")
-    kept = [c for c in docs.columns if c not in ("weight", "pass", "place")]
+    kept = [c for c in docs.columns if c not in ("weight", "pass", "place", "block")]
+    blocks = math.ceil((plan.agg(F.sum(F.col("tokens") * F.col("passes"))).first()[0] or 0) / block_tokens)
     drawn = (docs.select(*kept).join(named, F.col(source_col).eqNullSafe(F.col("_plan.source")))
              .select(*kept, "_plan", F.explode(F.sequence(F.lit(0).cast("long"), times - 1)).alias("pass")))
-    return drawn.select(*kept, F.col("_plan.weight").alias("weight"), "pass",
-                        ((F.col("pass") + _order(F.col("pass"), key) / float(ENDS)) / F.col("_plan.passes")).alias("place"))
+    order = _order(F.col("pass"), key)
+    # The last pass ends early, and fills just its part of the mixture.
+    part = F.when(F.col("pass") < F.col("_plan.whole"), order / float(ENDS)).otherwise(
+        order / (F.col("_plan.last") + 1.0) * (F.col("_plan.passes") - F.col("_plan.whole")))
+    placed = drawn.select(*kept, F.col("_plan.weight").alias("weight"), "pass",
+                          ((F.col("pass") + part) / F.col("_plan.passes")).alias("place"))
+    return placed.withColumn("block", F.floor(F.col("place") * blocks))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

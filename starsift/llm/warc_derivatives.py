@@ -68,15 +68,20 @@ def read_message(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
 
 
 def payload_text(headers: dict[str, str], payload: bytes) -> str | None:
-    """The text of a payload, or None if it isn't HTML or plain text.  Header names are in lower case."""
+    """The text of a payload, or None if it isn't HTML or plain text, or is compressed in an unknown way.
+
+    Header names are in lower case.
+    """
     kind = headers.get("content-type", "text/html").lower()
     if not kind.startswith(("text/html", "application/xhtml", "text/plain")):
         return None
     if "chunked" in headers.get("transfer-encoding", "").lower():
         payload = _dechunked(payload)
-    coding = headers.get("content-encoding", "").lower()
+    coding = headers.get("content-encoding", "").strip().lower()
     if coding in ("gzip", "x-gzip", "deflate"):
         payload = _inflated(payload, coding)
+    elif coding not in ("", "identity"):
+        return None
     charset = re.search(r"charset=[\"']?([\w-]+)", kind) or re.search(
         r"<meta[^>]+charset=[\"']?([\w-]+)", payload[:2048].decode("latin-1"), re.I)
     try:
@@ -108,6 +113,10 @@ def _record(kind: str, source: dict[str, str], record_id: str, content_type: str
                              f"WARC/1.1\r\n{lines}\r\n{block}"]))
 
 
+# Headers of the source that every derived record has itself.
+REPEATED = {"warc-record-id", "warc-target-uri", "warc-date"}
+
+
 def derive(headers: dict[str, str], block: bytes | None) -> list[dict[str, str]]:
     """The records derived from one source record."""
     source = {name.lower(): (value or "").strip() for name, value in headers.items()}
@@ -117,7 +126,7 @@ def derive(headers: dict[str, str], block: bytes | None) -> list[dict[str, str]]
     status, fields, payload = read_message(block or b"")
     text = payload_text({n.lower(): v for n, v in fields}, payload) if payload else None
     digest = source.get("warc-payload-digest", "")
-    known = [("source-block-digest", source.get("warc-block-digest", "")), ("source-payload-digest", digest),
+    known = [*((f"source-{n.removeprefix('warc-')}", v) for n, v in source.items() if n not in REPEATED),
              ("payload-matches-digest", _matches(payload, digest) if digest else ""), ("http-status-line", status),
              *((f"http-header-{n}", v) for n, v in fields), ("conversion", "" if text is None else new_id("conversion"))]
     described = "".join(f"{name}: {value}\r\n" for name, value in known if value)

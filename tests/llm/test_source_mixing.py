@@ -40,6 +40,22 @@ def test_repeats_stay_within_the_limit_and_fill_the_budget(spark):
     assert first_half / drawn["mid"] == pytest.approx(0.5, abs=0.05)
 
 
+def test_blocks_hold_the_sources_in_their_weights(spark):
+    docs = documents(spark, {"big": 6000, "mid": 2500, "small": 900})
+    got = mixing.mix_sources(docs, max_repeats=2.5, block_tokens=9000).withColumn("n", mixing.count_words(F.col("text"))).collect()
+    assert all(0 <= r.place < 1 for r in got)
+    blocks = range(max(r.block for r in got) + 1)
+    held = Counter()
+    for r in got:
+        held[r.block, r.source] += r.n
+    assert len(blocks) > 3
+    weight = {r.source: r.weight for r in got}
+    for block in blocks:
+        total = sum(held[block, s] for s in weight)
+        assert total == pytest.approx(sum(held.values()) / len(blocks), rel=0.1)
+        assert all(held[block, s] / total == pytest.approx(w, abs=0.04) for s, w in weight.items())
+
+
 def test_exponent_meets_an_entropy(spark):
     sizes = [1000, 300, 50, 7]
     totals = spark.createDataFrame([(n,) for n in sizes], "tokens long")

@@ -74,3 +74,10 @@ def test_gzip_payload_of_several_members():
     headers = {"content-type": "text/plain", "content-encoding": "gzip"}
     assert warc.payload_text(headers, packed) == "one two three"
     assert warc.payload_text(headers, packed + b"\0\0") == "one two three"
+
+
+def test_payload_in_an_unknown_encoding_has_no_text():
+    block = b"HTTP/1.1 200 OK\r\nContent-Encoding: br\r\n\r\n\x1b\x03\x00\xf8"
+    (about,) = warc.derive(*response(9, block, WARC_IP_Address="192.0.2.1", WARC_Concurrent_To="<urn:uuid:8>"))
+    assert about["warc_type"] == "metadata" and "http-header-Content-Encoding: br" in about["block"]
+    assert "source-ip-address: 192.0.2.1" in about["block"] and "source-concurrent-to: <urn:uuid:8>" in about["block"]
