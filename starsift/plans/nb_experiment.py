@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 
 from starsift.operators import metrics
 from starsift.operators.naive_bayes import argmax_first
+from starsift.operators.persistence import mark_complete, new_version
 from starsift.operators.text import Lexicon, stop_array
 from starsift.plans.common import IDS, prepared, tokenised_corpus
 from starsift.plans.naive_bayes import capped_tfidf
 from starsift.plans.sampling import folds
 from starsift.plans.text import morph_first
+from starsift.session import output_dir
 from starsift.sources.tables import read_stop_words, read_table
 
 CLASSES = (0, 1, 2)
@@ -45,11 +47,17 @@ def grid() -> list[tuple[str, dict]]:
     pts = [("multinomial", {"alpha": a, "fit_prior": p}) for a in MULTINOMIAL_ALPHA for p in (True, False)]
     pts += [("complement", {"alpha": a, "fit_prior": p, "norm": n})
             for a in COMPLEMENT_ALPHA for p in (True, False) for n in (False, True)]
-    pts += [("bernoulli", {"alpha": a, "binarize": b}) for a in BERNOULLI_ALPHA for b in BINARIZE]
+    pts += [("bernoulli", {"alpha": a, "binarize": b, "fit_prior": p})
+            for a in BERNOULLI_ALPHA for b in BINARIZE for p in (True, False)]
     pts += [("gaussian", {"var_smoothing": v}) for v in VAR_SMOOTHING]
     return pts
 
 
+def shares_weights(family: str, p: dict) -> bool:
+    """Whether a point has the weights of the one before it: Bernoulli points differ in their priors only."""
+    return family == "bernoulli" and not p["fit_prior"]
+
+
 def term_stats(values: DataFrame, group: str) -> DataFrame:
     """Per (group, term): per class sums of x, of x^2 and counts of x above each threshold."""
     aggs = []
@@ -84,6 +92,8 @@ def point_weights(stats: DataFrame, rows: DataFrame, v: int, group: str) -> tupl
     st = st.join(F.broadcast(per_group), group)
     w_cols, const_aggs = [], []
     for i, (family, p) in enumerate(grid()):
+        if shares_weights(family, p):
+            continue
         for c in CLASSES:
             if family == "multinomial":
                 a = p["alpha"]
@@ -130,6 +140,8 @@ def grid_hits(held_docs: DataFrame, held_values: DataFrame, weights: DataFrame,
     j = held_values.join(weights, [group, "term"])
     sums = []
     for i, (family, p) in enumerate(pts):
+        if shares_weights(family, p):
+            continue
         for c in CLASSES:
             if family == "bernoulli":
                 b = p["binarize"]
@@ -145,17 +157,18 @@ def grid_hits(held_docs: DataFrame, held_values: DataFrame, weights: DataFrame,
     n_all = n[0] + n[1] + n[2]
     preds = []
     for i, (family, p) in enumerate(pts):
-        scores = []
+        scores, own = [], i - shares_weights(family, p)
         for c in CLASSES:
-            d = F.coalesce(F.col(f"d{i}_{c}"), F.lit(0.0))
-            fitted_prior = F.when(n[c] > 0, F.log(n[c] / n_all)).otherwise(F.lit(float("-inf")))
+            d = F.coalesce(F.col(f"d{own}_{c}"), F.lit(0.0))
+            prior = F.when(n[c] > 0, F.log(n[c] / n_all)).otherwise(F.lit(float("-inf")))
+            if not p.get("fit_prior", True):
+                prior = F.lit(-math.log(len(CLASSES)))
             if family == "multinomial":
-                prior = fitted_prior if p["fit_prior"] else F.lit(-math.log(len(CLASSES)))
                 scores.append(prior + d)
             elif family == "complement":
                 scores.append(d)
             else:
-                scores.append(fitted_prior + F.col(f"k{i}_{c}") + d)
+                scores.append(prior + F.col(f"k{own}_{c}") + d)
         preds.append(argmax_first(scores).alias(f"pred{i}"))
     return scored.select(group, "class", *preds)
 
@@ -167,8 +180,27 @@ def _stats_for_groups(values: DataFrame, vocab_terms: DataFrame, groups: list, g
     return st.select(group, "term", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in STAT_COLS])
 
 
-def naive_bayes_experiment(spark: SparkSession, data_dir: str, k: int = 5, vocabulary: int = 3000) -> DataFrame:
-    """One row per family: best parameters, mean fold accuracy, and test accuracy and macro F1."""
+def save_point(path: str, i: int, vocab: DataFrame, weights: DataFrame, consts: DataFrame) -> str:
+    """Save one grid point's model with its vectoriser: a row for each term with its IDF and its
+    weight in each class, and the classes' training rows and constants."""
+    family, p = grid()[i]
+    own = i - shares_weights(family, p)
+    pick = lambda df, kinds: [F.col(f"{kind}{own}_{c}").alias(f"{kind}{c}") for kind in kinds for c in CLASSES
+                              if f"{kind}{own}_{c}" in df.columns]
+    version = new_version(path)
+    vocab.select("term", "idf").join(weights, "term").select("term", "idf", *pick(weights, "wv")) \
+        .write.parquet(f"{version}/weights")
+    consts.select(*[f"n{c}" for c in CLASSES], *pick(consts, "k")).write.parquet(f"{version}/classes")
+    mark_complete(vocab.sparkSession, version, {"family": family, "params": p})
+    return version
+
+
+def naive_bayes_experiment(spark: SparkSession, data_dir: str, k: int = 5, vocabulary: int = 3000,
+                           model_dir: str | None = None) -> DataFrame:
+    """One row per family: best parameters, mean fold accuracy, and test accuracy and macro F1.
+
+    The model of the family with the best test accuracy is saved with its vectoriser.
+    """
     pr = prepared(spark, data_dir, verified_only=True)
     stop = stop_array(read_stop_words(spark, data_dir, "long"))
     lexicon = Lexicon(read_table(spark, data_dir, "lemma_lexicon"))
@@ -222,5 +254,7 @@ def naive_bayes_experiment(spark: SparkSession, data_dir: str, k: int = 5, vocab
                                 F.lit(1).alias("_g"))
         m = metrics.summary_metrics(pred, ["_g"], CLASSES).first()
         out.append((family, json.dumps(pts[i][1], sort_keys=True), score, m["accuracy"], m["macro_f1"]))
+    family = max(out, key=lambda row: row[3])[0]
+    save_point(model_dir or output_dir(spark, "naive_bayes_experiment"), best[family][0], vocab, tw, tconsts)
     return spark.createDataFrame(out, "family string, params string, grid_score double, accuracy double, "
                                       "macro_f1 double")
