@@ -27,12 +27,13 @@ from starsift.llm.vocabularies import WordMemory, read_ranks, vocabulary_path
 from starsift.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+WORDS = 500_000  # words and pairs of tokens that a worker remembers; fewer take less memory and more time
 
 
 class Remembered(dict):
     """Values of a function, worked out when first asked for; emptied when it gets large."""
 
-    largest = 200_000
+    largest = WORDS
 
     def __init__(self, function):
         super().__init__()
@@ -48,7 +49,7 @@ class Remembered(dict):
 class Codec:
     """Encodes and decodes single strings with one vocabulary."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], words: int = WORDS):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
@@ -60,6 +61,7 @@ class Codec:
         self.endings = {token[k:] for token in ranks for k in range(len(token))}
         self.follows = Remembered(self._may_follow)
         self.words = WordMemory(self._encode_pieces, b"".join)
+        self.follows.largest = self.words.largest = words
 
     def _merged(self, data: bytes) -> list[int]:
         """The encoding by its definition, for the few bytes of one or two tokens."""
@@ -151,16 +153,16 @@ class Codec:
         return self.letters[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(ends[-1])].tobytes()
 
 
-def _codec(path: str, ranks) -> Codec:
-    return remembered(path, lambda: Codec(ranks.value))
+def _codec(path: str, ranks, words: int = WORDS) -> Codec:
+    return remembered((path, words), lambda: Codec(ranks.value, words))
 
 
-def encode_texts(df: DataFrame, path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode_texts(df: DataFrame, path: str, text_col: str = "text", ids_col: str = "ids", words: int = WORDS) -> DataFrame:
     """``df`` with the token ids of a text column in place of the text."""
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(path))
 
     def convert(texts: list[str | None]) -> list[pa.Array]:
-        ids = _codec(path, ranks).encode_all(texts)
+        ids = _codec(path, ranks, words).encode_all(texts)
         ends = np.cumsum([0, *map(len, ids)])
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))]
 
