@@ -37,7 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids in place of the texts."""
-    encoded = bpe_codec.encode_texts(docs, vocabulary_path(bpe_codec.VOCABULARY))
+    # Executors already hold what earlier stages needed, so the encoder remembers fewer words.
+    encoded = bpe_codec.encode_texts(docs, vocabulary_path(bpe_codec.VOCABULARY), words=200_000)
     return encoded.withColumn("n_tokens", F.size("ids"))
 
 
