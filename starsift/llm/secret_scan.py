@@ -1,11 +1,12 @@
 """Secrets in texts: fixed patterns, and random strings told from ordinary identifiers.
 
 Three patterns find assigned passwords and tokens, cloud access keys, and long hexadecimal
-strings.  Two models then judge every other run of 16 or more key characters.  One is that of
-random strings over any of the usual alphabets, such as base 64, 62, 32 and 16.  The other is a
-Markov model of characters, learned from ordinary identifiers and from runs that are plain words.
-A run is reported if random strings explain it better than names by a log-likelihood ratio
-above ``EVIDENCE``, which outweighs a million names for each secret.
+strings.  Markov models of characters then judge every other run of 16 or more key characters.
+They are learned from labelled samples: random strings over each of the usual alphabets, such as
+base 64, 62, 32 and 16, and ordinary identifiers, to which the texts add runs that are plain
+words.  A run is judged as a random string over the smallest alphabet that has all its characters,
+and reported if that explains it better than names do by a log-likelihood ratio above
+``EVIDENCE``, which outweighs a million names for each secret.
 
 Positions count code points, and ends are exclusive.  Defined results: a null text counts as
 the empty one and has no spans.  Matches of one pattern don't overlap; those of different
@@ -15,7 +16,7 @@ patterns may.  Runs never overlap a match.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,9 +39,13 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 # Runs without a letter are numbers; with few different characters, fillers such as "-----".
 LEAST_DIFFERENT = 6
 EVIDENCE = math.log(1e6)
-# Characters that random strings are drawn from, each as likely as the others, and their number.
-RANDOM_ALPHABETS = {"0-9a-f": 16, "0-9A-F": 16, "a-z": 26, "A-Z": 26, "A-Z2-7": 32, "a-z2-7": 32, "a-z0-9": 36,
-                    "A-Z0-9": 36, "A-Za-z": 52, "A-Za-z0-9": 62, "A-Za-z0-9+/": 64, "A-Za-z0-9_-": 64}
+# What random strings are drawn from, smallest alphabet first.
+DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+RANDOM_ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, LOWER + "234567", UPPER + "234567",
+                    LOWER + DIGITS, UPPER + DIGITS, UPPER + LOWER, UPPER + LOWER + DIGITS,
+                    UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "_-", ALPHABET]
+# How many labelled random strings of each alphabet are drawn, and their length.
+SAMPLES, SAMPLE_LENGTH = 2000, 64
 # Words that names of files, addresses and code are made of.
 WORDS = """
 access account action active address after agent all analysis and answer application archive argument array article
@@ -136,6 +141,19 @@ def ordinary_identifiers() -> list[str]:
     return out
 
 
+def _drawn(label: int, characters: str) -> Column:
+    """One random string over ``characters`` for each ``id``."""
+    place = lambda k: F.pmod(F.xxhash64("id", k, F.lit(label)), F.lit(len(characters))).cast("int") + 1
+    letters = F.transform(F.sequence(F.lit(1), F.lit(SAMPLE_LENGTH)),
+                          lambda k: F.substring(F.lit(characters), place(k), F.lit(1)))
+    return F.struct(F.lit(label).alias("label"), F.array_join(letters, "").alias("sample"))
+
+
+def random_strings(spark: SparkSession) -> DataFrame:
+    """``label, sample``: labelled random strings, with the number of their alphabet; always the same ones."""
+    return spark.range(SAMPLES).select(F.inline(F.array(*[_drawn(i, x) for i, x in enumerate(RANDOM_ALPHABETS)])))
+
+
 def _pairs(samples: list[str]) -> Counter:
     return Counter((ALPHABET.index(a), ALPHABET.index(b)) for s in samples for a, b in zip(s, s[1:]))
 
@@ -155,39 +173,48 @@ def _shares(counts: dict[tuple[int, int], int]) -> list[float]:
 
 @dataclass(frozen=True)
 class RandomStringModel:
-    """The log-likelihood of every pair of neighbouring characters in ordinary names."""
+    """For each random alphabet, how much better its strings explain a pair of characters than names do, as a logarithm."""
 
-    ordinary: list[float]
+    ratios: list[list[float]]
 
     def ratio(self, run: Column) -> Column:
         """How much better random strings explain a run than ordinary names do."""
         size = len(ALPHABET)
-        table = F.split(F.lit(",".join(map(repr, self.ordinary))), ",").cast("array<double>")
+        tables = [F.split(F.lit(",".join(map(repr, r))), ",").cast("array<double>") for r in self.ratios]
+        table = tables[-1]
+        for characters, smaller in reversed(list(zip(RANDOM_ALPHABETS, tables[:-1]))):
+            table = F.when(run.rlike(f"^[{characters}]+$"), smaller).otherwise(table)
         codes = F.transform(F.split(run, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
-        ordinary = with_value(codes, lambda c: F.aggregate(
-            F.sequence(F.lit(1), F.size(c) - 1), F.lit(0.0),
-            lambda total, i: total + F.get(table, F.get(c, i - 1) * size + F.get(c, i))))
-        # The smallest alphabet that has all characters explains a random string best.
-        letter = F.lit(math.log(len(ALPHABET)))
-        for characters, many in sorted(RANDOM_ALPHABETS.items(), key=lambda x: -x[1]):
-            letter = F.when(run.rlike(f"^[{characters}]+$"), math.log(many)).otherwise(letter)
-        return -(F.length(run) - 1) * letter - ordinary
+        return with_value(F.struct(table.alias("table"), codes.alias("c")), lambda x: F.aggregate(
+            F.sequence(F.lit(1), F.size(x["c"]) - 1), F.lit(0.0),
+            lambda total, i: total + F.get(x["table"], F.get(x["c"], i - 1) * size + F.get(x["c"], i))))
 
 
-def fit_model(words: DataFrame) -> RandomStringModel:
-    """Learn from ``ordinary_identifiers`` and the column ``sample``; only pairs of the alphabet reach the driver."""
+def _count_pairs(samples: DataFrame) -> dict[int, Counter]:
+    """The pairs of neighbouring characters under each label; only pairs of the alphabet reach the driver."""
     codes = F.filter(F.transform(F.split("sample", ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1), lambda c: c >= 0)
-    coded = words.select(codes.alias("c")).where("size(c) > 1")
-    pairs = coded.select(F.explode(F.arrays_zip(F.expr("slice(c, 1, size(c) - 1)").alias("a"),
-                                                F.expr("slice(c, 2, size(c) - 1)").alias("b"))).alias("p"))
-    counts = {(r["a"], r["b"]): r["count"] for r in pairs.groupBy("p.a", "p.b").count().collect()}
+    coded = samples.select("label", codes.alias("c")).where("size(c) > 1")
+    pairs = coded.select("label", F.explode(F.arrays_zip(F.expr("slice(c, 1, size(c) - 1)").alias("a"),
+                                                         F.expr("slice(c, 2, size(c) - 1)").alias("b"))).alias("p"))
+    found: dict[int, Counter] = defaultdict(Counter)
+    for r in pairs.groupBy("label", "p.a", "p.b").count().collect():
+        found[r["label"]][r["a"], r["b"]] = r["count"]
+    return found
+
+
+def fit_model(words: DataFrame) -> RandomStringModel:
+    """Learn from ``random_strings``, ``ordinary_identifiers`` and the names in the column ``sample``."""
+    size, names = len(ALPHABET), -1
+    pairs = _count_pairs(words.select(F.lit(names).alias("label"), "sample").unionByName(random_strings(words.sparkSession)))
     known = _shares(_pairs(ordinary_identifiers()))
     # Half and half, so that many plain words don't make separators and digits look unlikely.
-    size, first = len(ALPHABET), Counter()
+    counts, first = pairs[names], Counter()
     for (a, _), n in counts.items():
         first[a] += n
     found = [(counts.get(divmod(i, size), 0) + LEANING * x) / (first[i // size] + LEANING) for i, x in enumerate(known)]
-    return RandomStringModel([round(math.log((x + y) / 2), 4) for x, y in zip(known, found)])
+    ordinary = [(x + y) / 2 for x, y in zip(known, found)]
+    return RandomStringModel([[round(math.log(x / y), 4) for x, y in zip(_shares(pairs[i]), ordinary)]
+                              for i in range(len(RANDOM_ALPHABETS))])
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -78,3 +78,13 @@ def test_empty_table_and_long_text(spark):
     assert secret_scan.list_secrets(spark.createDataFrame([], schema)).count() == 0
     long = spark.createDataFrame([(None, "z" * 300_000 + " password: hunter22 " + "word " * 50_000)], schema)
     assert [r.spans for r in secret_scan.list_secrets(long).collect()] == ["assign:300001:300019"]
+
+
+def test_labelled_random_strings_cover_their_alphabets(spark):
+    drawn = {}
+    for r in secret_scan.random_strings(spark).collect():
+        drawn.setdefault(r.label, []).append(r["sample"])
+    assert sorted(drawn) == list(range(len(secret_scan.RANDOM_ALPHABETS)))
+    for label, strings in drawn.items():
+        assert set("".join(strings)) == set(secret_scan.RANDOM_ALPHABETS[label])
+        assert len(set(strings)) == len(strings) == secret_scan.SAMPLES
