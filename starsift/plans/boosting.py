@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import PROB_COLS
 from starsift.operators.persistence import fingerprint
-from starsift.operators.text import Lexicon, stop_array
+from starsift.operators.text import Lexicon, stop_list
 from starsift.plans.common import IDS, dealt_for_fit, prepared, tokenised_corpus
 from starsift.plans.experiments import PROCS, evaluate, preprocess
 from starsift.plans.models import boosted_model, featurize, margins_to_probs
@@ -33,7 +33,7 @@ def training_ablation(spark: SparkSession, data_dir: str, rounds: int = 5, vocab
     the parameters; a run that was stopped goes on from there.
     """
     pr = prepared(spark, data_dir, verified_only=True).persist(StorageLevel.MEMORY_AND_DISK)
-    stop = stop_array(read_stop_words(spark, data_dir, "long"))
+    stop = stop_list(read_stop_words(spark, data_dir, "long"))
     lexicon = Lexicon(read_table(spark, data_dir, "lemma_lexicon"))
     path = out_dir or lasting_dir(
         spark, f"training-ablation-{rounds}-{vocabulary}-{fingerprint(read_reviews(spark, data_dir))}")

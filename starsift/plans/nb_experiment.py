@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starsift.operators import metrics
 from starsift.operators.naive_bayes import argmax_first
 from starsift.operators.persistence import mark_complete, new_version
-from starsift.operators.text import Lexicon, stop_array
+from starsift.operators.text import Lexicon, stop_list
 from starsift.plans.common import IDS, prepared, tokenised_corpus
 from starsift.plans.naive_bayes import capped_tfidf
 from starsift.plans.sampling import folds
@@ -202,7 +202,7 @@ def naive_bayes_experiment(spark: SparkSession, data_dir: str, k: int = 5, vocab
     The model of the family with the best test accuracy is saved with its vectoriser.
     """
     pr = prepared(spark, data_dir, verified_only=True)
-    stop = stop_array(read_stop_words(spark, data_dir, "long"))
+    stop = stop_list(read_stop_words(spark, data_dir, "long"))
     lexicon = Lexicon(read_table(spark, data_dir, "lemma_lexicon"))
     docs = pr.select(*IDS, "split", "class", "h",
                      morph_first(F.col("text"), stop, "lemma", lexicon).alias("text"))

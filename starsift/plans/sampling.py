@@ -15,6 +15,8 @@ from starsift.operators.ordinal import rank_within
 from starsift.plans.common import PREPARED_REVIEWS_SQL, prepared
 
 SAMPLE_SEED = "7"
+# All that ranking needs: ranked rows are checkpointed, so other columns would be written for nothing.
+RANKED = ["review_key", "row_no", "class", "h", "text"]
 
 
 def sample_rows(pr: DataFrame, frac: float, seed: str = SAMPLE_SEED) -> DataFrame:
@@ -64,7 +66,7 @@ def stratified_split(pr: DataFrame, train: float = 0.7, validation: float = 0.15
 
 def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """70/15/15 split made within each class."""
-    pr = prepared(spark, data_dir).drop("split")
+    pr = prepared(spark, data_dir).select(*RANKED)
     return stratified_split(pr).select("review_key", "class", "split")
 
 
@@ -94,10 +96,10 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def folds(train: DataFrame, k: int = 3) -> DataFrame:
-    """Stratified folds: rank within class by (h, text), fold = rank % k."""
+    """The fold of each row, by its key: rank within class by (h, text), fold = rank % k."""
     if k < 2:
         raise ValueError("k must be at least 2")
-    ranked = rank_within(train, "class", ["h", "text", "row_no"], "_rank")
+    ranked = rank_within(train.select(*RANKED), "class", ["h", "text", "row_no"], "_rank").drop("h", "text")
     return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(k)).cast("int")).drop("_rank")
 
 
@@ -123,7 +125,7 @@ def rebalance(train: DataFrame, frac: float = 0.21, majority: int = 2,
                        & (bucket(SAMPLE_SEED, F.col("review_key")) < F.lit(frac * 10000)))
     m = kept.count()
     others = train.where(F.col("class") != majority)
-    ranked = rank_within(others, "class", ["h", "text", "row_no"], "_rank")
+    ranked = rank_within(others.select(*RANKED), "class", ["h", "text", "row_no"], "_rank")
     sizes = {int(r[0]): int(r[1]) for r in others.groupBy("class").count().collect()}
     spark = train.sparkSession
     out = kept.select("review_key", "class", F.lit(None).cast("long").alias("draw"))
