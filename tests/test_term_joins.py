@@ -29,7 +29,7 @@ def rows(df) -> list:
     return sorted(repr([round(x, 9) if isinstance(x, float) else x for x in row]) for row in df.collect())
 
 
-@pytest.mark.parametrize("points", [tuning.grid_points()], ids=["grid"])
+@pytest.mark.parametrize("points", [tuning.grid_points(), tuning.drawn_points(5)], ids=["grid", "random"])
 def test_search_leaves_tokens_with_their_reviews(reviews, points, monkeypatch):
     found = tuning.search(reviews, 3, points)
     assert not shuffles_to_terms(found)
