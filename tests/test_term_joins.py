@@ -3,7 +3,8 @@
 import pytest
 
 from starsift.operators import vocabulary
-from starsift.plans import tuning
+from starsift.plans import models, tuning
+from starsift.plans.common import tokenised_corpus
 
 # Made up for the tests; the last has no token.
 REVIEWS = [("good fine good", 2), ("bad poor", 0), ("so so thing", 1), ("good thing", 2), ("poor bad bad", 0),
@@ -36,3 +37,9 @@ def test_search_leaves_tokens_with_their_reviews(reviews, points, monkeypatch):
     monkeypatch.setattr(vocabulary, "SHIPPED_TERMS", 0)
     large = tuning.search(reviews, 3, points)
     assert shuffles_to_terms(large) and rows(found) == rows(large)
+
+
+def test_tfidf_weights_leave_terms_with_their_reviews(reviews):
+    corpus = tokenised_corpus(reviews)
+    vocab = models.train_vocabulary(corpus)
+    assert not shuffles_to_terms(vocabulary.tfidf_weights(corpus.terms, vocab, ["review_key", "row_no"]))
