@@ -39,6 +39,17 @@ def test_search_leaves_tokens_with_their_reviews(reviews, points, monkeypatch):
     assert shuffles_to_terms(large) and rows(found) == rows(large)
 
 
+@pytest.mark.parametrize("kind", ["counts", "tfidf"])
+def test_features_leave_terms_with_their_reviews(reviews, kind, monkeypatch):
+    corpus = tokenised_corpus(reviews)
+    vocab = models.train_vocabulary(corpus)
+    found = models.sparse_docs(corpus, vocab, kind)
+    assert not shuffles_to_terms(found)
+    monkeypatch.setattr(vocabulary, "SHIPPED_TERMS", 0)
+    large = models.sparse_docs(corpus, vocab, kind)
+    assert shuffles_to_terms(large) and rows(found) == rows(large)
+
+
 def test_tfidf_weights_leave_terms_with_their_reviews(reviews):
     corpus = tokenised_corpus(reviews)
     vocab = models.train_vocabulary(corpus)
