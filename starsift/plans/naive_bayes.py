@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import PROB_COLS
 from starsift.operators import naive_bayes as nb
-from starsift.operators.vocabulary import (fit_vocabulary as fit_vocab, restrict, tfidf_weights,
-                                           top_vocabulary as top_vocab, with_idf)
+from starsift.operators.vocabulary import (fit_vocabulary as fit_vocab, tfidf_weights, top_vocabulary as top_vocab,
+                                           with_idf)
 from starsift.plans.common import IDS, PREPARED_REVIEWS_SQL, PREPARED_TERMS_SQL, Corpus, prepared, tokenised_corpus
 
 OUT = IDS + ["label", "prediction"] + PROB_COLS
@@ -71,7 +71,7 @@ def capped_tfidf(corpus: Corpus, k: int, train_split: str = "train") -> tuple[Da
     n = corpus.split_docs(train_split).count()
     # Document frequencies are those of the kept terms, over the training rows.
     vocab = with_idf(top.select("term", "term_id", "cf").join(full.select("term", "df"), "term"), n)
-    weights = tfidf_weights(restrict(corpus.terms, top), vocab, IDS)
+    weights = tfidf_weights(corpus.terms, vocab, IDS)
     return weights, vocab
 
 
