@@ -39,6 +39,15 @@ def test_search_leaves_tokens_with_their_reviews(reviews, points, monkeypatch):
     assert shuffles_to_terms(large) and rows(found) == rows(large)
 
 
+def test_search_takes_the_ranked_reviews_as_they_are(reviews, monkeypatch):
+    searched, real = [], tuning.cv_accuracy
+    monkeypatch.setattr(tuning, "cv_accuracy", lambda docs, *rest: searched.append(docs) or real(docs, *rest))
+    tuning.search(reviews, 3, tuning.drawn_points(5))
+    plan = searched[0]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert searched[0].count() == 30
+
+
 @pytest.mark.parametrize("kind", ["counts", "tfidf"])
 def test_features_leave_terms_with_their_reviews(reviews, kind, monkeypatch):
     corpus = tokenised_corpus(reviews)
