@@ -2,8 +2,10 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from starsift.operators import vocabulary
-from starsift.plans import models, tuning
+from starsift.plans import experiments, models, tuning
 from starsift.plans.common import tokenised_corpus
 
 # Made up for the tests; the last has no token.
@@ -48,6 +50,18 @@ def test_search_takes_the_ranked_reviews_as_they_are(reviews, monkeypatch):
     assert searched[0].count() == 30
 
 
+def test_ablation_counts_the_tokens_of_a_text_once(spark, reviews, monkeypatch):
+    halves = reviews.withColumn("summary", F.lit("so")).withColumn("reviewText", F.col("text")) \
+        .withColumn("split", F.when(F.col("h") % 3 == 0, "test").otherwise("train"))
+    monkeypatch.setattr(experiments, "prepared", lambda *_: halves)
+    monkeypatch.setattr(experiments, "read_stop_words", lambda *_: spark.createDataFrame([("so",)], "word string"))
+    counted, real = [], experiments.tokenised_corpus
+    monkeypatch.setattr(experiments, "tokenised_corpus", lambda docs: counted.append(docs) or real(docs))
+    found = experiments.feature_ablation(spark, "").collect()
+    assert len({(r.cols, r.proc, r.vectorizer) for r in found}) == len(found) == 8
+    assert len(counted) == 4
+
+
 @pytest.mark.parametrize("kind", ["counts", "tfidf"])
 def test_features_leave_terms_with_their_reviews(reviews, kind, monkeypatch):
     corpus = tokenised_corpus(reviews)
