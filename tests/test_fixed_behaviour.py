@@ -9,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from starsift.plans import ingest, ledger, sampling
+from starsift.plans import common, ingest, ledger, sampling
 from starsift.plans.common import dealt_for_fit
 from starsift.sources import catalog, csv_io
 from starsift.sources.tables import REVIEW_SCHEMA
@@ -80,6 +80,14 @@ def test_forest_does_not_depend_on_partitioning(spark):
     assert predicted[0] == predicted[1]
 
 
+def test_more_rows_are_dealt_to_more_tasks_of_a_fit(spark, monkeypatch):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("review_key"), F.lit(0).alias("row_no"))
+    assert dealt_for_fit(rows).rdd.getNumPartitions() == 8
+    monkeypatch.setattr(common, "FIT_ROWS", 50)
+    assert dealt_for_fit(rows).rdd.getNumPartitions() == 20
+    assert dealt_for_fit(rows, at_once=1000, rows=1000).rdd.getNumPartitions() == 20
+
+
 def test_ledger_ranks_are_counted_in_several_tasks(spark):
     runs = spark.range(1000).select(F.col("id").alias("run_id"), F.lit("m").alias("model"),
                                     F.when(F.col("id") > 9, F.col("id") % 100 / 100).alias("roc_auc"))
