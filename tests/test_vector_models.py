@@ -33,6 +33,11 @@ def test_vectors_from_tables_equal_those_of_the_vectoriser(spark, small_dir, kin
         assert np.allclose(got[key].values, vector.values)
 
 
+@pytest.mark.parametrize("k", [None, 50])
+def test_features_leave_the_texts_behind(spark, small_dir, k):
+    assert models.featurize(tokenised_corpus(prepared(spark, small_dir)), k=k).columns == [*IDS, "split", "class", "features"]
+
+
 def test_verified_flag_is_the_last_feature(spark, small_dir):
     docs = prepared(spark, small_dir)
     want = {(r.review_key, r.row_no): float(bool(r.verified)) for r in docs.collect()}
