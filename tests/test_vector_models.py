@@ -38,6 +38,11 @@ def test_features_leave_the_texts_behind(spark, small_dir, k):
     assert models.featurize(tokenised_corpus(prepared(spark, small_dir)), k=k).columns == [*IDS, "split", "class", "features"]
 
 
+def test_tokenised_reviews_keep_one_text(spark, small_dir):
+    kept = tokenised_corpus(prepared(spark, small_dir)).docs.columns
+    assert "text" in kept and not {"reviewText", "summary"} & {*kept}
+
+
 def test_verified_flag_is_the_last_feature(spark, small_dir):
     docs = prepared(spark, small_dir)
     want = {(r.review_key, r.row_no): float(bool(r.verified)) for r in docs.collect()}
