@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators.vectors import vectorizer
-from starsift.plans import models, naive_bayes
+from starsift.plans import models, naive_bayes, svm
 from starsift.plans.common import IDS, prepared, tokenised_corpus
 
 
@@ -43,6 +43,14 @@ def test_tokenised_reviews_keep_one_text(spark, small_dir):
     assert "text" in kept and not {"reviewText", "summary"} & {*kept}
 
 
+def test_calibration_keeps_margins_without_features(spark, small_dir, monkeypatch):
+    given, real = [], svm.platt
+    monkeypatch.setattr(svm, "platt", lambda held, target: given.extend([held, target]) or real(held, target))
+    scored = svm.calibrate_scores(spark, small_dir).toPandas()
+    assert len(scored) and np.allclose(scored[["p_negative", "p_neutral", "p_positive"]].sum(axis=1), 1)
+    assert all("features" not in rows.columns and "margin0" in rows.columns for rows in given)
+
+
 def test_verified_flag_is_the_last_feature(spark, small_dir):
     docs = prepared(spark, small_dir)
     want = {(r.review_key, r.row_no): float(bool(r.verified)) for r in docs.collect()}
