@@ -77,3 +77,11 @@ def test_tfidf_weights_leave_terms_with_their_reviews(reviews):
     corpus = tokenised_corpus(reviews)
     vocab = models.train_vocabulary(corpus)
     assert not shuffles_to_terms(vocabulary.tfidf_weights(corpus.terms, vocab, ["review_key", "row_no"]))
+
+
+def test_terms_are_counted_inside_their_documents(spark):
+    # Made up for the test: repeated, single, no and missing tokens.
+    tokens = [("a", ["so", "good", "so", "so", "fine"]), ("b", ["fine"]), ("c", []), ("d", None)]
+    counted = vocabulary.doc_terms(spark.createDataFrame(tokens, "id string, tokens array<string>"), ["id"])
+    assert "Aggregate" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counted.collect())) == [("a", "fine", 1), ("a", "good", 1), ("a", "so", 3), ("b", "fine", 1)]
