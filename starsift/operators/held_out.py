@@ -7,10 +7,12 @@ ever looked up, so the table of differences is no larger than the terms themselv
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.naive_bayes import CLASSES, argmax_first
+from starsift.operators.vocabulary import join_terms
 
 
 def held_out_scores(docs: DataFrame, terms: DataFrame, id_cols: list[str], group: str, alpha: float = 1.0) -> DataFrame:
@@ -23,9 +25,11 @@ def held_out_scores(docs: DataFrame, terms: DataFrame, id_cols: list[str], group
     def by_class(value) -> list:
         return [F.sum(F.when(F.col("class") == c, value).otherwise(0)) for c in CLASSES]
 
+    # The terms are read once for all sums: those of all rows are the sums over the groups.
     own = terms.groupBy(group, "term").agg(
-        *[x.alias(f"own{c}") for c, x in zip(CLASSES, by_class(F.col("count") * F.col("copies")))])
-    everything = terms.groupBy("term").agg(*[x.alias(f"all{c}") for c, x in zip(CLASSES, by_class(F.col("count")))])
+        *[x.alias(f"own{c}") for c, x in zip(CLASSES, by_class(F.col("count") * F.col("copies")))],
+        *[x.alias(f"once{c}") for c, x in zip(CLASSES, by_class(F.col("count")))]).persist(StorageLevel.MEMORY_AND_DISK)
+    everything = own.groupBy("term").agg(*[F.sum(f"once{c}").alias(f"all{c}") for c in CLASSES])
     left = own.join(everything, "term").select(
         group, "term", *[F.col(f"own{c}") for c in CLASSES], *[(F.col(f"all{c}") - F.col(f"own{c}")).alias(f"n{c}") for c in CLASSES])
     seen = F.greatest(*[F.col(f"n{c}") for c in CLASSES]) > 0
@@ -42,7 +46,8 @@ def held_out_scores(docs: DataFrame, terms: DataFrame, id_cols: list[str], group
         *[(known[f"rows{c}"] - F.col(f"taken{c}")).alias(f"trained{c}") for c in CLASSES])
     weights = left.where(seen).join(constants, group).select(group, "term", *[
         F.log((F.col(f"n{c}") + alpha) / (F.col(f"tokens{c}") + alpha * F.col("size"))).alias(f"w{c}") for c in CLASSES])
-    dots = terms.join(weights, [group, "term"]).groupBy(*id_cols).agg(
+    known_terms = join_terms(terms, weights, id_cols, *id_cols, "count", *[f"w{c}" for c in CLASSES], group=group)
+    dots = known_terms.groupBy(*id_cols).agg(
         *[F.sum(F.col("count") * F.col(f"w{c}")).alias(f"dot{c}") for c in CLASSES])
     scored = docs.join(constants, group).join(dots, id_cols, "left")
     trained = sum((F.col(f"trained{c}") for c in CLASSES), F.lit(0))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators import vocabulary
-from starsift.plans import experiments, models, tuning
+from starsift.plans import audits, experiments, models, tuning
 from starsift.plans.common import tokenised_corpus
 
 # Made up for the tests; the last has no token.
@@ -85,3 +85,15 @@ def test_terms_are_counted_inside_their_documents(spark):
     counted = vocabulary.doc_terms(spark.createDataFrame(tokens, "id string, tokens array<string>"), ["id"])
     assert "Aggregate" not in counted._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, counted.collect())) == [("a", "fine", 1), ("a", "good", 1), ("a", "so", 3), ("b", "fine", 1)]
+
+
+def test_mislabelled_reviews_keep_their_terms(reviews, monkeypatch):
+    def shuffles_reviews(df) -> bool:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return any("SortMergeJoin [fold#" in line and "term#" in line for line in plan.splitlines())
+
+    found = audits.mislabelled(reviews, folds=3)
+    assert not shuffles_reviews(found)
+    monkeypatch.setattr(vocabulary, "SHIPPED_TERMS", 0)
+    large = audits.mislabelled(reviews, folds=3)
+    assert shuffles_reviews(large) and found.count() and rows(found) == rows(large)
