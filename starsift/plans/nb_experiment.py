@@ -26,6 +26,7 @@ from starsift.operators import metrics
 from starsift.operators.naive_bayes import argmax_first
 from starsift.operators.persistence import mark_complete, new_version
 from starsift.operators.text import Lexicon, stop_list
+from starsift.operators.vocabulary import join_terms
 from starsift.plans.common import IDS, prepared, tokenised_corpus
 from starsift.plans.naive_bayes import capped_tfidf
 from starsift.plans.sampling import folds
@@ -137,7 +138,8 @@ def grid_hits(held_docs: DataFrame, held_values: DataFrame, weights: DataFrame,
               group: str) -> DataFrame:
     """Per held-out row: its group, label and one predicted class per grid point (column pred{i})."""
     pts = grid()
-    j = held_values.join(weights, [group, "term"])
+    # The weights go to the rows: with a hundred of them beside each term, the terms are too wide to shuffle.
+    j = join_terms(held_values, weights, IDS, *IDS, "x", *[w for w in weights.columns if w not in (group, "term")], group=group)
     sums = []
     for i, (family, p) in enumerate(pts):
         if shares_weights(family, p):

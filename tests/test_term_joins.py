@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators import vocabulary
-from starsift.plans import audits, experiments, models, tuning
+from starsift.plans import audits, experiments, models, nb_experiment, tuning
 from starsift.plans.common import tokenised_corpus
 
 # Made up for the tests; the last has no token.
@@ -87,13 +87,29 @@ def test_terms_are_counted_inside_their_documents(spark):
     assert sorted(map(tuple, counted.collect())) == [("a", "fine", 1), ("a", "good", 1), ("a", "so", 3), ("b", "fine", 1)]
 
 
-def test_mislabelled_reviews_keep_their_terms(reviews, monkeypatch):
-    def shuffles_reviews(df) -> bool:
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        return any("SortMergeJoin [fold#" in line and "term#" in line for line in plan.splitlines())
+def shuffles_to_folds(df) -> bool:
+    """Whether a join deals the rows of a long table out by fold and term."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return any("SortMergeJoin [fold#" in line and "term#" in line for line in plan.splitlines())
+
 
+def test_mislabelled_reviews_keep_their_terms(reviews, monkeypatch):
     found = audits.mislabelled(reviews, folds=3)
-    assert not shuffles_reviews(found)
+    assert not shuffles_to_folds(found)
     monkeypatch.setattr(vocabulary, "SHIPPED_TERMS", 0)
     large = audits.mislabelled(reviews, folds=3)
-    assert shuffles_reviews(large) and found.count() and rows(found) == rows(large)
+    assert shuffles_to_folds(large) and found.count() and rows(found) == rows(large)
+
+
+def test_naive_bayes_grid_sends_its_weights_to_the_reviews(reviews, monkeypatch):
+    docs = reviews.withColumn("fold", F.pmod("h", F.lit(2)).cast("int"))
+    values = tokenised_corpus(docs).terms.join(docs.select("review_key", "fold"), "review_key").withColumn(
+        "x", F.col("count") / 3)
+    counts = docs.groupBy("fold").agg(*[F.count_if(F.col("class") == c).cast("double").alias(f"n{c}") for c in range(3)])
+    weights, consts = nb_experiment.point_weights(nb_experiment.term_stats(values, "fold"), counts, 11, "fold")
+    held = docs.select("review_key", "row_no", "class", "fold"), values.select("review_key", "row_no", "fold", "term", "x")
+    found = nb_experiment.grid_hits(*held, weights, consts, "fold")
+    assert not shuffles_to_folds(found)
+    monkeypatch.setattr(vocabulary, "SHIPPED_TERMS", 0)
+    large = nb_experiment.grid_hits(*held, weights, consts, "fold")
+    assert shuffles_to_folds(large) and found.count() == 30
